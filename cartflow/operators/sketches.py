@@ -1,0 +1,54 @@
+"""Bounded-memory frequency summaries.
+
+``heavy_hitters`` keeps a Misra-Gries summary of at most ``capacity`` counters per
+partition. Each Arrow batch is counted exactly with pandas and merged into the
+partition's summary; when more than ``capacity`` keys remain, the ``capacity + 1``-th
+largest count is subtracted from all counters and non-positive ones are dropped. A
+summary undercounts each key by at most ``rows_seen / (capacity + 1)``, so summing the
+per-partition summaries by key (a distributed aggregate) undercounts by at most
+``N / (capacity + 1)`` over the whole input.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _prune(counts: pd.Series, capacity: int) -> pd.Series:
+    if len(counts) <= capacity:
+        return counts
+    cut = counts.nlargest(capacity + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
+def _summaries(key: str, capacity: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch[key].dropna().astype("int64").value_counts()
+            summary = _prune(summary.add(counts, fill_value=0).astype("int64"), capacity)
+        yield pd.DataFrame({key: summary.index.astype("int64"), "_count": summary.values.astype("int64")})
+
+    return run
+
+
+def heavy_hitters(df: DataFrame, key: str, min_share: float, capacity: int | None = None) -> DataFrame:
+    """Keys on at least ``min_share`` of the non-null rows, with approximate counts.
+
+    With ``capacity`` counters per partition (default ``ceil(4 / min_share)``), each
+    returned count is at most ``N / (capacity + 1)`` below the true count, every key at or
+    above ``min_share * N`` is returned, and no key below ``min_share * N / 2`` is.
+    Output columns: ``key`` and ``n_approx``.
+    """
+    capacity = capacity or int(-(-4 // min_share))
+    rows = df.select(key).where(F.col(key).isNotNull())
+    total = rows.count()
+    partial = rows.mapInPandas(_summaries(key, capacity), f"{key} long, _count long")
+    merged = partial.groupBy(key).agg(F.sum("_count").alias("n_approx"))
+    threshold = min_share * total - total / (capacity + 1)
+    return merged.where(F.col("n_approx") >= F.lit(threshold)).select(key, F.col("n_approx").cast("long"))
