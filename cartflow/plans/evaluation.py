@@ -20,12 +20,14 @@ from cartflow.plans.training import with_base
 
 THRESHOLDS = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
 
-# Stand-in models: name and score formula over the training-table features.
-STAND_IN_MODELS = {
-    "cadence": 1 - F.col("avg_days_between_orders") / 30.0,
-    "recency": 1 - F.col("days_since_prior_order") / 30.0,
-    "volume": F.col("total_orders").cast("double") / (F.col("total_orders") + 10),
-}
+
+def stand_in_models() -> dict:
+    """Stand-in models: name and score formula over the training-table features."""
+    return {
+        "cadence": 1 - F.col("avg_days_between_orders") / 30.0,
+        "recency": 1 - F.col("days_since_prior_order") / 30.0,
+        "volume": F.col("total_orders").cast("double") / (F.col("total_orders") + 10),
+    }
 
 SEGMENTS = [("1-9", 1, 9), ("10-29", 10, 29), ("30-99", 30, 99), ("100+", 100, None)]
 
@@ -77,7 +79,7 @@ class EvalData:
             self.test_rows.select(
                 F.lit(name).alias("model"), "order_id", F.col(LABEL).alias("y_true"), score.cast("double").alias("y_prob")
             )
-            for name, score in STAND_IN_MODELS.items()
+            for name, score in stand_in_models().items()
         ]
         return reduce(DataFrame.unionByName, parts)
 
