@@ -347,3 +347,7 @@ SELECT par.model, par.y_true, bins.bin, par.lo + bins.bin * par.w AS lower, par.
 FROM par CROSS JOIN bins
 LEFT JOIN cnt ON cnt.model = par.model AND cnt.y_true = par.y_true AND cnt.bin = bins.bin
 """)
+STACKED_PREDICTIONS_SQL = with_eval("""
+SELECT pred.model, pred.order_id, test.user_id, pred.y_true, pred.y_pred, pred.y_prob
+FROM pred JOIN test ON pred.order_id = test.order_id
+""")
