@@ -44,3 +44,9 @@ def equal_width_bin(value: Column, lo: Column, width: Column, n_bins: int) -> Co
     down = F.when(value < lo + guess * width, guess - 1).otherwise(guess)
     up = F.when((down < n - 1) & (value >= lo + (down + 1) * width), down + 1).otherwise(down)
     return F.greatest(F.lit(0), F.least(n - 1, up)).cast("int")
+
+
+def utc_date(c: str | Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
