@@ -1,0 +1,48 @@
+"""Every job with reference SQL returns exactly the rows DuckDB computes from the raw tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from cartflow.plans import evaluation, profile, quality, training
+from conftest import assert_same_rows, data_dir, duck
+
+MODULES = [training, profile, evaluation, quality]
+JOBS = [
+    (module, name.removesuffix("_SQL").lower())
+    for module in MODULES
+    for name in dir(module)
+    if name.endswith("_SQL") and isinstance(getattr(module, name), str) and hasattr(module, name.removesuffix("_SQL").lower())
+]
+
+
+@pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
+def test_job_matches_sql_on_small_tables(spark, module, name):
+    folder = data_dir("sf0.001")
+    result = getattr(module, name)(spark, folder)
+    assert_same_rows(result, duck(folder), getattr(module, f"{name.upper()}_SQL"))
+
+
+CORE = [
+    "typed_orders", "orders_with_basket", "items_with_category", "user_features", "order_labels",
+    "training_table", "order_history",
+]
+
+
+@pytest.mark.parametrize("name", CORE)
+def test_core_jobs_match_sql_on_dirty_tables(spark, name):
+    folder = data_dir("odd")
+    result = getattr(training, name)(spark, folder)
+    assert_same_rows(result, duck(folder), getattr(training, f"{name.upper()}_SQL"))
+
+
+@pytest.mark.parametrize("name", ["raw_table_checks", "quarantine_order_lines"])
+def test_quality_jobs_match_sql_on_dirty_tables(spark, name):
+    folder = data_dir("odd")
+    assert_same_rows(getattr(quality, name)(spark, folder), duck(folder), getattr(quality, f"{name.upper()}_SQL"))
+
+
+@pytest.mark.parametrize("name", ["stratified_split", "roc_auc", "average_precision", "classification_report"])
+def test_evaluation_jobs_match_sql_on_dirty_tables(spark, name):
+    folder = data_dir("odd")
+    assert_same_rows(getattr(evaluation, name)(spark, folder), duck(folder), getattr(evaluation, f"{name.upper()}_SQL"))
