@@ -52,7 +52,3 @@ ORDER_COLUMNS = [
 ]
 
 LINE_COLUMNS = ["order_id", "product_id", "add_to_cart_order", "reordered", "item_file"]
-
-# Lookup tables at or below this many rows are broadcast to every task; larger ones are
-# joined by key with the planner's skew handling.
-MAX_BROADCAST_ROWS = 1_000_000

@@ -27,7 +27,11 @@ def product_catalog(products: DataFrame, aisles: DataFrame, departments: DataFra
     """Products with aisle and department names; a missing id or lookup gives a null name."""
     return (
         lookup_join(products, aisles.select("aisle_id", "aisle"), "aisle_id")
-        .transform(lambda df: lookup_join(df, departments.select("department_id", "department"), "department_id"))
+        .transform(
+            lambda df: lookup_join(
+                df, departments.select("department_id", "department"), "department_id"
+            )
+        )
         .select("product_id", "product_name", "aisle_id", "department_id", "aisle", "department")
     )
 

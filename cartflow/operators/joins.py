@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.config import MAX_BROADCAST_ROWS
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -24,20 +23,24 @@ def lookup_join(
     lookup: DataFrame,
     key: str,
     how: str = "left",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    hot_share: float | None = 0.001,
+    max_broadcast_rows: int | None = None,
+    hot_share: float | None = None,
 ) -> DataFrame:
     """Join ``fact`` to ``lookup`` on ``key`` (``lookup`` holds each key at most once).
 
-    Small lookups are broadcast. Otherwise, when ``hot_share`` is set, fact keys holding at
-    least that share of the fact rows are joined through a broadcast of their own lookup
-    rows and the rest by a shuffled join, so no single task receives a hot key's rows.
+    * ``max_broadcast_rows``: broadcast the lookup after checking it has at most that many
+      rows (one cheap ``limit`` count); use it for lookups of known small size.
+    * ``hot_share``: split off fact keys holding at least that share of the fact rows and
+      serve them from a broadcast of their own lookup rows.
+    * Otherwise the planner chooses: Spark broadcasts a side whose measured size is under
+      ``spark.sql.autoBroadcastJoinThreshold`` (re-checked at runtime by adaptive
+      execution) and else sorts and merges, splitting skewed partitions of the fact side.
     """
-    if has_at_most(lookup, max_broadcast_rows):
+    if max_broadcast_rows is not None and has_at_most(lookup, max_broadcast_rows):
         return fact.join(F.broadcast(lookup), key, how)
-    if hot_share is None:
-        return fact.join(lookup, key, how)
-    return split_hot_keys_join(fact, lookup, key, how, hot_share)
+    if hot_share is not None:
+        return split_hot_keys_join(fact, lookup, key, how, hot_share)
+    return fact.join(lookup, key, how)
 
 
 def split_hot_keys_join(fact: DataFrame, lookup: DataFrame, key: str, how: str, hot_share: float) -> DataFrame:

@@ -111,7 +111,8 @@ def pearson(x: str, y: str) -> Column:
     sxx = F.regr_sxx(b, a)
     syy = F.regr_syy(b, a)
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # greatest/least skip nulls, so clamp only a defined value
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def correlation_matrix(df: DataFrame, variables: list[str]) -> DataFrame:

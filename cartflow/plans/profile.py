@@ -319,7 +319,7 @@ def _corr_cell(a: str, b: str) -> str:
         return f"CASE WHEN regr_sxx(CAST({a} AS DOUBLE), CAST({a} AS DOUBLE)) > 0 THEN 1.0 END"
     x, y = f"CAST({a} AS DOUBLE)", f"CAST({b} AS DOUBLE)"
     r = f"regr_sxy({y}, {x}) / nullif(sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})), 0)"
-    return f"greatest(-1.0, least(1.0, {r}))"
+    return f"CASE WHEN ({r}) IS NOT NULL THEN greatest(-1.0, least(1.0, {r})) END"
 
 
 CORRELATION_MATRIX_SQL = with_base(
