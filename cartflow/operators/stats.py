@@ -26,6 +26,21 @@ def top_k(df: DataFrame, k: int, order: list[Column], rank_name: str = "rank") -
     return head.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def sorted_frequencies(counts: DataFrame, key: str, by_count: bool = False, name: str = "n") -> DataFrame:
+    """A frequency table with ``pos``: its 1-based place sorted by key, or by count
+    descending then key. Numbering uses the distributed position operator.
+    """
+    from cartflow.operators.sequence import global_positions
+
+    order = [F.col(name).desc(), F.col(key).asc()] if by_count else [F.col(key).asc()]
+    return global_positions(counts, order, "pos")
+
+
+def preview(df: DataFrame, key: list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows by ``key`` (a unique key), with their rank."""
+    return top_k(df, n, [F.col(k).asc() for k in key], "row")
+
+
 def summary(df: DataFrame, value: str) -> DataFrame:
     """n, mean, sample sd, min, interpolated quartiles and max of a numeric column.
 

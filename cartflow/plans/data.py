@@ -18,10 +18,15 @@ from cartflow.sources.tables import RawTables
 class OrderData:
     """Lazy DataFrames of one data folder, from raw tables to the training table."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | None, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.raw = RawTables(spark, data_dir)
+        self.raw = RawTables(spark, data_dir, tables)
+
+    @classmethod
+    def from_tables(cls, spark: SparkSession, tables: dict[str, DataFrame]) -> "OrderData":
+        """Build on already loaded raw tables (for example from ``sources.csv``)."""
+        return cls(spark, None, tables)
 
     @cached_property
     def orders(self) -> DataFrame:

@@ -17,6 +17,7 @@ from cartflow.operators import metrics, stats
 from cartflow.operators.ranking import stratified_split as _split
 from cartflow.plans.data import OrderData
 from cartflow.plans.training import with_base
+from cartflow.session import new_work_dir
 
 THRESHOLDS = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
 
@@ -63,7 +64,10 @@ class EvalData:
 
     @cached_property
     def split(self) -> DataFrame:
-        return _split(self.training, LABEL, "order_id", self.seed, self.test_fraction)
+        """Training rows with their ``split``, stored once so later steps read a file."""
+        path = new_work_dir(self.data.spark, "split")
+        _split(self.training, LABEL, "order_id", self.seed, self.test_fraction).write.mode("overwrite").parquet(path)
+        return self.data.spark.read.parquet(path)
 
     @cached_property
     def test_rows(self) -> DataFrame:

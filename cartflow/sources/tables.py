@@ -66,10 +66,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class RawTables:
     """The six raw tables of one data folder, read lazily on first use."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | None, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(tables or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
