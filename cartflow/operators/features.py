@@ -66,6 +66,31 @@ def order_departments(items: DataFrame, catalog: DataFrame) -> DataFrame:
     return lines_with_category(items, catalog).select("order_id", "department").distinct()
 
 
+def order_line_summary(items: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One pass over the lines: per order, ``basket_size`` and the set of its known
+    ``departments`` (at most one entry per department, so bounded by the catalogue's
+    department count, whatever the basket size).
+    """
+    return lines_with_category(items, catalog).groupBy("order_id").agg(
+        F.count("product_id").alias("basket_size"),
+        F.collect_set("department").alias("departments"),
+    )
+
+
+def diversity_from_orders(enriched: DataFrame) -> DataFrame:
+    """Distinct department names per shopper from orders carrying their ``departments`` set.
+
+    Only orders with lines (a non-null set) count; a shopper whose lines have no known
+    department gets 0. Exploded (shopper, department) pairs combine map-side.
+    """
+    return (
+        enriched.where(F.col("user_id").isNotNull() & F.col("departments").isNotNull())
+        .select("user_id", F.explode_outer("departments").alias("department"))
+        .groupBy("user_id")
+        .agg(F.count_distinct("department").alias("unique_departments"))
+    )
+
+
 def department_diversity(order_depts: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct non-null department names per shopper with at least one attributed line.
 

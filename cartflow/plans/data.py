@@ -48,9 +48,25 @@ class OrderData:
     def baskets(self) -> DataFrame:
         return features.basket_size(self.items)
 
+    @cached_property
+    def enriched_orders(self) -> DataFrame:
+        """Cleaned orders with basket size and department set, stored once.
+
+        The lines are read and joined to the catalogue in a single pass; labels, shopper
+        statistics and department counts all read this order-sized table, and the stored
+        copy cuts the lineage back to the line files.
+        """
+        summary = features.order_line_summary(self.items, self.catalog)
+        enriched = self.clean_orders.join(summary, "order_id", "left").select(
+            *self.clean_orders.columns, "basket_size", "departments"
+        )
+        path = new_work_dir(self.spark, "enriched-orders")
+        enriched.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     @cached_property
     def orders_basket(self) -> DataFrame:
-        return features.orders_with_basket(self.clean_orders, self.baskets)
+        return self.enriched_orders.drop("departments")
 
     @cached_property
     def items_with_category(self) -> DataFrame:
@@ -62,7 +78,7 @@ class OrderData:
 
     @cached_property
     def diversity(self) -> DataFrame:
-        return features.department_diversity(self.order_departments, self.orders)
+        return features.diversity_from_orders(self.enriched_orders)
 
     @cached_property
     def user_stats(self) -> DataFrame:

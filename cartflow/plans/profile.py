@@ -147,10 +147,10 @@ def user_reorder_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_department_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct departments per shopper from a HyperLogLog++ sketch per shopper."""
-    data = OrderData(spark, data_dir)
-    owners = data.orders.where(F.col("user_id").isNotNull()).select("order_id", "user_id")
+    enriched = OrderData(spark, data_dir).enriched_orders
     return (
-        data.order_departments.join(owners, "order_id")
+        enriched.where(F.col("user_id").isNotNull() & F.col("departments").isNotNull())
+        .select("user_id", F.explode_outer("departments").alias("department"))
         .groupBy("user_id")
         .agg(F.approx_count_distinct("department", 0.03).alias("unique_departments_approx"))
     )
