@@ -46,6 +46,8 @@ JOBS = {
     "correlation_matrix": profile.correlation_matrix,
     "label_rate_by_dow": profile.label_rate_by_dow,
     "feature_summary": profile.feature_summary,
+    "product_reorder_rates": profile.product_reorder_rates,
+    "label_rate_by_hour": profile.label_rate_by_hour,
     # split and evaluation with the stand-in scores
     "stratified_split": evaluation.stratified_split,
     "balanced_class_weights": evaluation.balanced_class_weights,

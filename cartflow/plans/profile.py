@@ -343,3 +343,61 @@ FEATURE_SUMMARY_SQL = with_base(
         for c in FEATURES
     )
 )
+
+
+# ---------------------------------------------------------------------------------------
+# Further profiles of the same data.
+
+
+def product_reorder_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogue-known product: lines, distinct shoppers and share of repeat purchases.
+
+    Lines are reduced to (product, shopper) partial counts before the catalogue join, so a
+    product on a tenth of all lines moves as one row per shopper.
+    """
+    data = OrderData(spark, data_dir)
+    owners = data.orders.where(F.col("user_id").isNotNull()).select("order_id", "user_id")
+    per_order_product = data.items.where(F.col("product_id").isNotNull()).groupBy("order_id", "product_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("reordered").alias("_rs"), F.count("reordered").alias("_rn")
+    )
+    per_product = (
+        per_order_product.join(owners, "order_id", "left")
+        .groupBy("product_id")
+        .agg(
+            F.sum("_n").cast("long").alias("n_lines"),
+            F.count_distinct("user_id").alias("n_shoppers"),
+            ratio(F.sum("_rs"), F.sum("_rn")).alias("reorder_rate"),
+        )
+    )
+    names = data.raw.products.select("product_id", "product_name")
+    return per_product.join(names, "product_id").select("product_id", "product_name", "n_lines", "n_shoppers", "reorder_rate")
+
+
+def label_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of training orders followed by a new order within seven days, per hour of day."""
+    training = OrderData(spark, data_dir).training
+    return (
+        training.where(F.col("order_hour_of_day").isNotNull())
+        .groupBy("order_hour_of_day")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.when(F.col(LABEL) == 1, 1).otherwise(0)).cast("long").alias("positives"),
+        )
+        .withColumn("positive_rate", F.col("positives") / F.col("n"))
+    )
+
+
+PRODUCT_REORDER_RATES_SQL = with_base("""
+SELECT l.product_id, p.product_name, count(*) AS n_lines, count(DISTINCT o.user_id) AS n_shoppers,
+       avg(l.reordered) AS reorder_rate
+FROM l JOIN products p ON l.product_id = p.product_id
+LEFT JOIN o ON l.order_id = o.order_id
+GROUP BY l.product_id, p.product_name
+""")
+
+LABEL_RATE_BY_HOUR_SQL = with_base("""
+SELECT order_hour_of_day, count(*) AS n,
+       CAST(sum(CASE WHEN label_within7days = 1 THEN 1 ELSE 0 END) AS BIGINT) AS positives,
+       CAST(sum(CASE WHEN label_within7days = 1 THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS positive_rate
+FROM tt WHERE order_hour_of_day IS NOT NULL GROUP BY order_hour_of_day
+""")
