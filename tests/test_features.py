@@ -117,3 +117,36 @@ def test_global_positions_are_consecutive(spark):
     out = global_positions(df, [F.col("g").asc(), F.col("k").asc()], "pos").collect()
     ordered = sorted(out, key=lambda r: (r.g, r.k))
     assert [r.pos for r in ordered] == list(range(1, 5001))
+
+
+def test_next_in_group_with_one_shopper_holding_a_third_of_orders(spark):
+    # made-up histories: shopper 1 places 9,000 of 27,000 orders
+    heavy = spark.range(0, 9000).select(
+        F.col("id").alias("order_id"), F.lit(1).cast("long").alias("user_id"),
+        (F.col("id") + 1).cast("int").alias("order_number"), (F.col("id") % 31).cast("double").alias("gap"),
+    )
+    light = spark.range(9000, 27000).select(
+        F.col("id").alias("order_id"), (F.col("id") % 900 + 2).alias("user_id"),
+        (F.col("id") / 900).cast("int").alias("order_number"), (F.col("id") % 17).cast("double").alias("gap"),
+    )
+    df = heavy.unionByName(light)
+    out = next_in_group(df, "user_id", ["order_number", "order_id"], "gap", "nxt", block_size=512)
+    got = out.toPandas().sort_values(["user_id", "order_number", "order_id"])
+    expected = got.groupby("user_id")["gap"].shift(-1)
+    assert got["nxt"].isna().sum() == 901
+    assert (got["nxt"].fillna(-1) == expected.fillna(-1)).all()
+    blocks = df.groupBy("user_id", F.floor(F.col("order_number") / 512)).count().agg(F.max("count")).first()[0]
+    assert blocks <= 512
+
+
+def test_hot_key_split_join_equals_plain_join(spark):
+    from cartflow.operators.joins import lookup_join
+
+    # made-up lines: product 7 on a third of them, one product missing from the catalogue
+    lines = spark.range(0, 6000).select(
+        F.col("id").alias("line"), F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 50).alias("product_id")
+    ).unionByName(spark.createDataFrame([(99999, None), (99998, 12345)], "line long, product_id long"))
+    catalog = spark.range(0, 50).select(F.col("id").alias("product_id"), (F.col("id") % 4).alias("department"))
+    split = lookup_join(lines, catalog, "product_id", hot_share=0.05)
+    plain = lines.join(catalog, "product_id", "left")
+    assert sorted(split.select("line", "department").collect()) == sorted(plain.select("line", "department").collect())
