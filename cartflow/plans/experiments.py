@@ -2,7 +2,7 @@
 
 An :class:`Experiment` keeps everything under one run folder on shared storage:
 
-``training_table/``, ``split/``, ``models/<kind>/``, ``predictions/<kind>/``,
+``raw_table_checks/``, ``training_table/``, ``split/``, ``models/<kind>/``, ``predictions/<kind>/``,
 ``reports/<kind>/``, ``correlation/`` and ``progress/`` (one JSON row per finished stage).
 
 Before running a stage it reads ``progress``; a finished stage is reused, not repeated.
@@ -63,7 +63,15 @@ class Experiment:
         return target
 
     # -- stages ----------------------------------------------------------------------
+    def checks(self) -> DataFrame:
+        """Rule-violation counts of the raw tables, stored before any feature is built."""
+        from cartflow.plans.quality import table_checks
+
+        path = self.stage("raw_table_checks", lambda p: table_checks(self.data.raw).write.mode("overwrite").parquet(p))
+        return self.spark.read.parquet(path)
+
     def training(self) -> DataFrame:
+        self.checks()
         path = self.stage("training_table", lambda p: self.data.training.write.mode("overwrite").parquet(p))
         return self.spark.read.parquet(path)
 

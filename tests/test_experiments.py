@@ -79,3 +79,17 @@ def test_prediction_sets_round_trip(spark):
     stacked = experiments.stacked_predictions(spark, folder)
     assert stacked.groupBy("model").count().count() == 3
     assert stacked.where(F.col("y_pred") != (F.col("y_prob") > 0.5).cast("int")).count() == 0
+
+
+def test_saved_report_is_fixed_width_text(spark, run):
+    run.run_model("logistic")
+    lines = [r.value for r in spark.read.text(run.path("reports/logistic")).collect()]
+    assert lines[0].split() == ["precision", "recall", "f1-score", "support"]
+    assert len(lines) == 8 and lines[1] == "" and lines[4] == ""
+    assert lines[5].strip().startswith("accuracy")
+
+
+def test_raw_checks_are_stored_before_features(spark, run):
+    run.training()
+    assert run.checks().count() == 16
+    assert [stage for stage, _ in run.log].index("raw_table_checks") < [stage for stage, _ in run.log].index("training_table")
