@@ -153,34 +153,56 @@ def compare_predictions(spark: SparkSession, sets: dict[str, str], out_dir: str
 
 PREDICTION_COLUMNS = ["order_id", "y_true", "y_pred", "y_prob"]
 
+# Run folder of the shared experiment per (application, data folder), with the input files
+# it was built from; the model jobs of one session share one split and one fit per model.
+_SHARED_RUNS: dict[tuple[str, str], tuple[tuple[str, ...], str]] = {}
+
+
+def shared_experiment(spark: SparkSession, data_dir: str) -> Experiment:
+    """The session's experiment for ``data_dir``: jobs share its stored split and models.
+
+    A new run starts when the folder's input files change.
+    """
+    from cartflow.config import RAW_TABLES
+    from cartflow.sources.tables import read_table
+
+    key = (spark.sparkContext.applicationId, data_dir)
+    files = tuple(sorted(f for name in RAW_TABLES for f in read_table(spark, data_dir, name).inputFiles()))
+    known = _SHARED_RUNS.get(key)
+    if known and known[0] == files:
+        return Experiment(spark, data_dir, run_dir=known[1])
+    run = Experiment(spark, data_dir)
+    _SHARED_RUNS[key] = (files, run.run_dir)
+    return run
+
 
 def logistic_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Experiment(spark, data_dir).run_model("logistic").select(*PREDICTION_COLUMNS)
+    return shared_experiment(spark, data_dir).run_model("logistic").select(*PREDICTION_COLUMNS)
 
 
 def forest_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Experiment(spark, data_dir).run_model("forest").select(*PREDICTION_COLUMNS)
+    return shared_experiment(spark, data_dir).run_model("forest").select(*PREDICTION_COLUMNS)
 
 
 def boosted_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Experiment(spark, data_dir).run_model("boosted").select(*PREDICTION_COLUMNS)
+    return shared_experiment(spark, data_dir).run_model("boosted").select(*PREDICTION_COLUMNS)
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients and intercept of the logistic model fitted on the train rows."""
-    exp = Experiment(spark, data_dir)
+    exp = shared_experiment(spark, data_dir)
     return spark.createDataFrame(models.coefficients(exp.model("logistic")), "term string, coefficient double")
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalised importance of each feature in the fitted forest."""
-    exp = Experiment(spark, data_dir)
+    """Normalised importance of each feature in the forest of the forest job."""
+    exp = shared_experiment(spark, data_dir)
     return spark.createDataFrame(models.importances(exp.model("forest")), "feature string, importance double")
 
 
 def all_models_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three model jobs on one shared split, then the comparison of their predictions."""
-    exp = Experiment(spark, data_dir)
+    exp = shared_experiment(spark, data_dir)
     for kind in models.MODEL_KINDS:
         exp.run_model(kind)
     return compare_predictions(spark, exp.prediction_sets(models.MODEL_KINDS), exp.path("comparison"))
