@@ -171,7 +171,7 @@ def feature_vs_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL.
+# Equivalent SQL.
 
 EVAL_CTES = """,
 class_counts AS (SELECT label_within7days AS c, count(*) AS nc FROM tt GROUP BY label_within7days),

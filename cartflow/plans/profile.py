@@ -228,7 +228,7 @@ def shopping_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL.
+# Equivalent SQL.
 
 TABLE_SHAPES_SQL = with_base("""
 SELECT 'shop_orders' AS table_name, count(*) AS row_count, 8 AS column_count FROM shop_orders

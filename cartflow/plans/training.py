@@ -16,7 +16,7 @@ from cartflow.operators.sequence import global_positions
 from cartflow.plans.data import OrderData
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL: common table expressions for the cleaned inputs and the features.
+# Equivalent SQL: common table expressions for the cleaned inputs and the features.
 
 BASE_CTES = """
 o AS (

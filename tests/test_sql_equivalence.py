@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows DuckDB computes from the raw tables."""
+"""Every job with equivalent SQL returns exactly the rows DuckDB computes from the raw tables."""
 
 from __future__ import annotations
 
