@@ -102,34 +102,42 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights n / (2 n_class) of the two labels over the train rows."""
     return balanced_weights(EvalData(spark, data_dir).train_rows)
 
 
 def stand_in_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three fixed stand-in scores per test order."""
     return EvalData(spark, data_dir).scores
 
 
 def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard predictions at the 0.5 threshold (exactly 0.5 predicts 0)."""
     return EvalData(spark, data_dir).predicted
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of true against predicted class per model, empty cells as 0."""
     return metrics.confusion_matrix(EvalData(spark, data_dir).predicted, ["model"])
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC area per model, ties counting one half."""
     return metrics.ranking_metrics(EvalData(spark, data_dir).scores, ["model"]).select("model", "roc_auc")
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step-wise average precision per model."""
     return metrics.ranking_metrics(EvalData(spark, data_dir).scores, ["model"]).select("model", "average_precision")
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC area per model from fixed score bins, for inputs too large to rank exactly."""
     return metrics.approx_roc_auc(EvalData(spark, data_dir).scores, ["model"])
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support per class, accuracy and averages per model."""
     return metrics.classification_report(EvalData(spark, data_dir).predicted, ["model"])
 
 
@@ -140,10 +148,12 @@ def classification_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive-class precision and recall at thresholds 0.1 to 0.9 per model."""
     return metrics.threshold_metrics(EvalData(spark, data_dir).scores, ["model"], THRESHOLDS)
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline metrics and confusion counts per model."""
     return metrics.model_comparison(EvalData(spark, data_dir).scores, ["model"])
 
 
@@ -164,6 +174,7 @@ def score_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_vs_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean order gap of the shopper against the score, per model and test order."""
     ev = EvalData(spark, data_dir)
     return ev.scores.join(ev.test_rows.select("order_id", "avg_days_between_orders"), "order_id").select(
         "model", "order_id", "avg_days_between_orders", "y_prob"

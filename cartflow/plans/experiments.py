@@ -177,14 +177,17 @@ def shared_experiment(spark: SparkSession, data_dir: str) -> Experiment:
 
 
 def logistic_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic job: stored data, split, fit, score, report and correlation; test predictions."""
     return shared_experiment(spark, data_dir).run_model("logistic").select(*PREDICTION_COLUMNS)
 
 
 def forest_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest job: class-balanced random forest on the shared split; test predictions."""
     return shared_experiment(spark, data_dir).run_model("forest").select(*PREDICTION_COLUMNS)
 
 
 def boosted_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosting job: gradient-boosted trees on the shared split; test predictions."""
     return shared_experiment(spark, data_dir).run_model("boosted").select(*PREDICTION_COLUMNS)
 
 

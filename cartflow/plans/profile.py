@@ -77,14 +77,17 @@ def approx_gap_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_by_dow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per weekday code (0 = Sunday)."""
     return stats.frequencies(OrderData(spark, data_dir).orders, ["order_dow"])
 
 
 def orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per hour of day; orders without an hour are not counted."""
     return stats.frequencies(OrderData(spark, data_dir).orders, ["order_hour_of_day"])
 
 
 def dow_hour_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per weekday and hour of day."""
     return stats.frequencies(OrderData(spark, data_dir).orders, ["order_dow", "order_hour_of_day"])
 
 
@@ -94,6 +97,7 @@ def department_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def department_reorder_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and share of repeat purchases per department name."""
     return category_line_stats(OrderData(spark, data_dir), "department")
 
 
@@ -103,6 +107,7 @@ def aisle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten departments with the most lines (ties by name), ranked."""
     counts = department_counts(spark, data_dir)
     return stats.top_k(counts, 10, [F.col("n").desc(), F.col("department").asc()]).select("rank", "department", "n")
 
@@ -123,11 +128,13 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of all order lines that are repeat purchases."""
     items = OrderData(spark, data_dir).items
     return items.agg(F.avg(F.col("reordered").cast("double")).alias("reorder_rate"))
 
 
 def reorder_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-time and repeat line counts."""
     return stats.frequencies(OrderData(spark, data_dir).items, ["reordered"])
 
 
@@ -157,11 +164,13 @@ def approx_department_diversity(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def basket_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty equal-width bins of basket size, empty bins included."""
     h = stats.histogram(OrderData(spark, data_dir).baskets, "basket_size", 30)
     return h.select("bin", "lower", "upper", "n")
 
 
 def gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty equal-width bins of the zero-filled gap, empty bins included."""
     h = stats.histogram(OrderData(spark, data_dir).clean_orders, GAP, 30)
     return h.select("bin", "lower", "upper", "n")
 
@@ -172,6 +181,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_rate_by_dow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of training orders followed by a new order within seven days, per weekday."""
     training = OrderData(spark, data_dir).training
     return training.groupBy("order_dow").agg(
         F.count(F.lit(1)).alias("n"),
@@ -180,6 +190,7 @@ def label_rate_by_dow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample sd, min and max of each model feature."""
     return stats.column_summaries(OrderData(spark, data_dir).training, FEATURES)
 
 
