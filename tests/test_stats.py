@@ -67,3 +67,13 @@ def test_approx_quantiles_rank_error(spark):
         below = sum(1 for x in values if x <= r.value)
         above = sum(1 for x in values if x >= r.value)
         assert below >= (r.p - 0.01) * 1000 and above >= (1 - r.p - 0.01) * 1000
+
+
+def test_sorted_frequencies_and_preview(spark):
+    counts = spark.createDataFrame([("b", 5), ("a", 5), ("c", 9), ("d", 1)], "department string, n long")
+    by_key = {r.department: r.pos for r in stats.sorted_frequencies(counts, "department").collect()}
+    assert by_key == {"a": 1, "b": 2, "c": 3, "d": 4}
+    by_count = {r.department: r.pos for r in stats.sorted_frequencies(counts, "department", by_count=True).collect()}
+    assert by_count == {"c": 1, "a": 2, "b": 3, "d": 4}
+    first = stats.preview(spark.range(0, 100).withColumn("v", F.col("id") * 2).repartition(4), ["id"]).orderBy("row").collect()
+    assert [(r.row, r.id) for r in first] == [(1, 0), (2, 1), (3, 2), (4, 3), (5, 4)]
