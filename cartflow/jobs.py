@@ -48,6 +48,7 @@ JOBS = {
     "feature_summary": profile.feature_summary,
     "product_reorder_rates": profile.product_reorder_rates,
     "label_rate_by_hour": profile.label_rate_by_hour,
+    "shopper_gap_profile": profile.shopper_gap_profile,
     # split and evaluation with the stand-in scores
     "stratified_split": evaluation.stratified_split,
     "balanced_class_weights": evaluation.balanced_class_weights,

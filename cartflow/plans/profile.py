@@ -412,3 +412,29 @@ SELECT order_hour_of_day, count(*) AS n,
        CAST(sum(CASE WHEN label_within7days = 1 THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS positive_rate
 FROM tt WHERE order_hour_of_day IS NOT NULL GROUP BY order_hour_of_day
 """)
+
+
+def shopper_gap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shopper, the spread of their own gaps between orders: count and interpolated
+    quartiles of the recorded gaps (first orders and missing gaps are left out), to tell
+    regular shoppers from irregular ones.
+
+    Spark's exact ``percentile`` keeps one counter per distinct gap value per shopper; gaps
+    are whole days, so a shopper's state stays small however many orders they place.
+    """
+    orders = OrderData(spark, data_dir).orders
+    gaps = orders.where(F.col("user_id").isNotNull() & F.col(GAP).isNotNull())
+    q = F.percentile(F.col(GAP), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    return gaps.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_gaps"), q.alias("_q")).select(
+        "user_id", "n_gaps",
+        F.col("_q")[0].alias("gap_q25"), F.col("_q")[1].alias("gap_median"), F.col("_q")[2].alias("gap_q75"),
+    )
+
+
+SHOPPER_GAP_PROFILE_SQL = with_base("""
+SELECT user_id, count(*) AS n_gaps,
+       quantile_cont(days_since_prior_order, 0.25) AS gap_q25,
+       quantile_cont(days_since_prior_order, 0.5) AS gap_median,
+       quantile_cont(days_since_prior_order, 0.75) AS gap_q75
+FROM o WHERE user_id IS NOT NULL AND days_since_prior_order IS NOT NULL GROUP BY user_id
+""")
