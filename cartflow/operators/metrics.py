@@ -193,3 +193,8 @@ def report_lines(report: DataFrame, groups: list[str], digits: int = 2) -> DataF
         )).alias("_l"),
     ).select(*groups, "_l.line_no", "_l.line")
     return rows.unionByName(fixed)
+
+
+def distinct_models(scored: DataFrame) -> DataFrame:
+    """The model names present in a stacked prediction table."""
+    return scored.select("model").where(F.col("model").isNotNull()).distinct()

@@ -76,3 +76,8 @@ def test_approx_auc_close_to_exact(spark):
     exact = metrics.ranking_metrics(df, ["model"]).first().roc_auc
     approx = metrics.approx_roc_auc(df, ["model"]).first().roc_auc_approx
     assert abs(exact - approx) <= 0.01
+
+
+def test_distinct_models(spark):
+    stacked = _scores(spark, model="a").unionByName(_scores(spark, model="b")).unionByName(_scores(spark, model="a"))
+    assert sorted(r.model for r in metrics.distinct_models(stacked).collect()) == ["a", "b"]
