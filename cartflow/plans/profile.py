@@ -216,14 +216,24 @@ def shopping_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     per_product = product_line_stats(data.items)
-    named = lookup_join(per_product, data.catalog.select("product_id", "department"), "product_id")
+    named = lookup_join(per_product, data.catalog.select("product_id", "department", "aisle"), "product_id")
     departments = named.where(F.col("department").isNotNull()).groupBy("department").agg(F.sum("n").alias("n"))
+    aisles = named.where(F.col("aisle").isNotNull()).groupBy("aisle").agg(F.sum("n").alias("n"))
+    products = stats.top_k(
+        per_product.where(F.col("product_id").isNotNull()), 10, [F.col("n").desc(), F.col("product_id").asc()]
+    )
+    dow_hour = stats.frequencies(data.orders, ["order_dow", "order_hour_of_day"]).select(
+        F.concat_ws(":", "order_dow", "order_hour_of_day").alias("key"), "n"
+    )
     basket_hist = stats.histogram(data.baskets, "basket_size", 30).select(F.col("bin").alias("key"), "n")
     gap_hist = stats.histogram(data.clean_orders, GAP, 30).select(F.col("bin").alias("key"), "n")
     parts = [
         counts("orders_by_dow", stats.frequencies(data.orders, ["order_dow"]), "order_dow"),
         counts("orders_by_hour", stats.frequencies(data.orders, ["order_hour_of_day"]), "order_hour_of_day"),
+        counts("dow_hour_orders", dow_hour, "key"),
         counts("department_counts", departments, "department"),
+        counts("aisle_counts", aisles, "aisle"),
+        counts("top_products", products, "product_id"),
         counts("reorder_counts", stats.frequencies(data.items, ["reordered"]), "reordered"),
         counts("basket_size_histogram", basket_hist, "key"),
         counts("gap_histogram", gap_hist, "key"),
