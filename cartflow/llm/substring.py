@@ -31,7 +31,8 @@ from cartflow.llm.common import slices, spare_name, utf8
 
 WINDOW_WORDS = 13
 EDGE_WORDS = 5
-BATCH_ROWS = 1000
+BATCH_ROWS = 2500
+CHECK_BITS = 23
 LAST = np.uint64(2**64 - 1)
 
 
@@ -113,15 +114,18 @@ def shared_edges(docs: DataFrame) -> DataFrame:
             doc, key = batch.column(0).to_numpy()[words.doc[at]], words.edges[at]
             low, many = first_of_batch(key, doc)
             settled = many > 1
-            # One row of a settled edge keeps its key, to tell other batches; the rest are done.
-            alone = np.where(settled & (doc != low), mixed(key + mixed(at.astype(np.uint64) + doc.astype(np.uint64))), key)
-            place = (at - words.starts[words.doc[at]]).astype(np.int32)
-            yield pa.record_batch([pa.array(alone.view(np.int64)), pa.array(doc), pa.array(place), pa.array(settled)], ["key", "doc_id", "place", "settled"])
-
-    rows = docs.select("doc_id", "text").mapInArrow(run, "key long, doc_id long, place int, settled boolean")
+            # The first document's row of a settled edge keeps the key, to tell other batches; the rest
+            # are done and go by document, which packs well.
+            alone = np.where(settled & (doc != low), doc.view(np.uint64), key)
+            spot = 2 * (at - words.starts[words.doc[at]]) + settled
+            yield pa.record_batch([pa.array(alone.view(np.int64)), pa.array(doc), pa.array(spot.astype(np.int32))], ["key", "doc_id", "spot"])
+
+    # Columns are few and narrow because every edge goes through the shuffle: spot is twice the
+    # place, plus one if the batch has settled that the edge is shared.
+    rows = docs.select("doc_id", "text").mapInArrow(run, "key long, doc_id long, spot int")
     same = Window.partitionBy("key")
     spread = rows.withColumn("low", F.min("doc_id").over(same)).withColumn("high", F.max("doc_id").over(same))
-    return spread.where("settled or low < high").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    return spread.where("spot % 2 = 1 or low < high").groupBy("doc_id").agg(F.collect_list(F.expr("spot div 2").cast("int")).alias("places"))
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -138,16 +142,19 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
             key, check = words.grams(words.window, 0xD6E8FEB86659FD93)[at], words.grams(words.window, 0xA0761D6478BD642F)[at]
             low, _ = first_of_batch(key ^ mixed(check), doc)
             settled = low < doc
-            alone = np.where(settled, mixed(key + mixed(at.astype(np.uint64) + doc.astype(np.uint64))), key)
-            place = (at - words.starts[words.doc[at]]).astype(np.int32)
-            columns = (alone.view(np.int64), doc, place, (check >> np.uint64(32)).astype(np.uint32).view(np.int32), settled)
-            yield pa.record_batch([pa.array(c) for c in columns], ["key", "doc_id", "place", "check", "settled"])
+            alone = np.where(settled, doc.view(np.uint64), key)
+            spot = (at - words.starts[words.doc[at]]) << CHECK_BITS + 1 | (check >> np.uint64(64 - CHECK_BITS)).astype(np.int64) << 1 | settled
+            yield pa.record_batch([pa.array(alone.view(np.int64)), pa.array(doc), pa.array(spot)], ["key", "doc_id", "spot"])
 
     paths = docs.select("doc_id", "text").join(shared_edges(docs), "doc_id")
-    rows = paths.mapInArrow(run, "key long, doc_id long, place int, check int, settled boolean")
-    source = F.min(F.struct("doc_id", "place", "check")).over(Window.partitionBy("key"))
-    found = rows.withColumn("source", source).where("settled or (source.doc_id < doc_id and source.check = check)")
-    return found.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    # From the top, spot holds the place, the second hash and whether the batch has settled that
+    # the window repeats.
+    rows = paths.mapInArrow(run, "key long, doc_id long, spot long")
+    source = F.min(F.struct("doc_id", "spot")).over(Window.partitionBy("key"))
+    agrees = F.col("source.spot").bitwiseXOR(F.col("spot")).bitwiseAND((1 << CHECK_BITS + 1) - 2) == 0
+    repeats = (F.col("spot") % 2 == 1) | ((F.col("source.doc_id") < F.col("doc_id")) & agrees)
+    found = rows.withColumn("source", source).where(repeats)
+    return found.groupBy("doc_id").agg(F.collect_list(F.shiftright("spot", CHECK_BITS + 1).cast("int")).alias("places"))
 
 
 def without_repeats(docs: DataFrame, keep_layout: bool = True, counts: str | None = None) -> DataFrame:
