@@ -10,6 +10,7 @@ by side; a long piece gets a tree of its own.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 from cartflow.llm.common import slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_WORDS = 500_000
 LONG_PIECE = 128
 NO_PAIR = 1 << 40
 
@@ -160,42 +160,51 @@ def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
 
 #: A space inside a longer run of white space: a split before it could part a match.
 INNER_SPACE = regex.compile(r"\s \s")
+WIDE_SPACE = re.compile(r" \s")
+#: Marks a text's first word, which has no space before it; no valid text holds this character.
+FIRST = "\ud800"
 
 
 def words_of(text: str) -> list[str]:
-    """The text cut before spaces, where no match of the split pattern crosses the cut; joined
-    together, the parts give the text."""
-    if INNER_SPACE.search(text):
+    """The text cut at spaces, where no match of the split pattern crosses the cut. Every word
+    but the first, which is marked, stands for itself with a space before it."""
+    text = FIRST + text
+    if WIDE_SPACE.search(text) and INNER_SPACE.search(text):
         return [text]
-    first, *rest = text.split(" ")
-    return [first, *map(" ".__add__, rest)]
+    return text.split(" ")
 
 
-class Encoder:
+class WordEncoder:
     """Encodes texts word by word and remembers the words met lately, in two generations of
-    about ``CACHE_WORDS`` each."""
+    about ``cache_words`` each."""
 
-    def __init__(self, path: str):
-        self.vocabulary = Vocabulary(path)
-        self.pattern = regex.compile(SPLIT_PATTERN)
+    cache_words = 500_000
+
+    def __init__(self) -> None:
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.marks = dict(zip(".,", self.encode_words([".", ","])))
 
-    def learn(self, words: list[str]) -> None:
-        split = [[p.encode() for p in self.pattern.findall(w)] for w in words]
-        pieces = list({p for parts in split for p in parts})
-        ids = dict(zip(pieces, encode_pieces(pieces, self.vocabulary)))
-        self.known.update((w, b"".join(map(ids.__getitem__, parts))) for w, parts in zip(words, split))
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Token ids of each word as little-endian 32-bit numbers."""
+        raise NotImplementedError
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit numbers."""
-        if len(self.known) > CACHE_WORDS:
+        if len(self.known) > self.cache_words:
             self.known, self.older = {}, self.known
         split = [words_of(t) for t in texts]
-        new = set().union(*split) - self.known.keys()
-        met = new & self.older.keys()
-        self.known.update(zip(met, map(self.older.__getitem__, met)))
-        self.learn(list(new - met))
+        new = set().union(*split).difference(self.known)
+        rest = []
+        for word in new:
+            if (ids := self.older.get(word)) is not None:
+                self.known[word] = ids
+            elif (mark := self.marks.get(word[-1:])) and word[-2:-1].isalpha() and (ids := self.known.get(word[:-1])):
+                self.known[word] = ids + mark  # a mark after a letter is always a match of its own
+            else:
+                rest.append(word)
+        plain = [w[1:] if w[:1] == FIRST else " " + w for w in rest]
+        self.known.update(zip(rest, self.encode_words(plain)))
         out = [b"".join(map(self.known.__getitem__, words)) for words in split]
         for words in split:
             if len(words[0]) > 1000:
@@ -203,6 +212,21 @@ class Encoder:
         return out
 
 
+class Encoder(WordEncoder):
+    """Byte-level BPE over a rank file."""
+
+    def __init__(self, path: str):
+        self.vocabulary = Vocabulary(path)
+        self.pattern = regex.compile(SPLIT_PATTERN)
+        super().__init__()
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        split = [self.pattern.findall(w) for w in words]
+        pieces = list(set().union(*split))
+        ids = dict(zip(pieces, encode_pieces([p.encode() for p in pieces], self.vocabulary)))
+        return [b"".join(map(ids.__getitem__, parts)) for parts in split]
+
+
 @lru_cache(1)
 def encoder(path: str) -> Encoder:
     return Encoder(path)

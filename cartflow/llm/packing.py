@@ -13,6 +13,7 @@ pieces and looks up each one's step.
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -24,43 +25,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartflow.llm.bpe import words_of
+from cartflow.llm.bpe import WordEncoder
 from cartflow.llm.common import numbered, slices, stored
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
-CACHE_WORDS = 500_000
 NUMBERS = 1 << 48  # more than there are pieces of one length
 
 
-class WordTokenizer:
-    """Token ids of texts by a tokenizer file, with the ids of words met lately remembered."""
+class WordTokenizer(WordEncoder):
+    """Token ids by a tokenizer file."""
+
+    cache_words = 650_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit numbers."""
-        if len(self.known) > CACHE_WORDS:
-            self.known, self.older = {}, self.known
-        split = [words_of(t) for t in texts]
-        new = set().union(*split) - self.known.keys()
-        met = new & self.older.keys()
-        self.known.update(zip(met, map(self.older.__getitem__, met)))
-        rest = list(new - met)
-        for start in range(0, len(rest), 1024):
-            part = rest[start : start + 1024]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
-        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for words in split:
-            if len(words[0]) > 1000:
-                self.known.pop(words[0], None)
+        super().__init__()
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        out = []
+        for start in range(0, len(words), 1024):
+            found = self.tokenizer.encode_batch_fast(words[start : start + 1024], add_special_tokens=False)
+            out += [array("I", e.ids).tobytes() for e in found]
         return out
 
 
