@@ -51,12 +51,26 @@ def lines_with_category(items: DataFrame, catalog: DataFrame) -> DataFrame:
     return lookup_join(items, catalog.select("product_id", "department", "aisle"), "product_id")
 
 
-def items_with_category(items: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
+def lines_with_names(items: DataFrame, products: DataFrame, aisles: DataFrame, departments: DataFrame) -> DataFrame:
+    """Order lines with the department and aisle names of their product.
+
+    Each lookup table joins on its own: their sizes are known from the files, so the planner
+    can broadcast the small ones. It overrates the size of a joined catalogue, and would
+    shuffle every line by product instead.
+    """
+    return (
+        items.join(products.select("product_id", "aisle_id", "department_id"), "product_id", "left")
+        .join(aisles.select("aisle_id", "aisle"), "aisle_id", "left")
+        .join(departments.select("department_id", "department"), "department_id", "left")
+        .select(*items.columns, "department", "aisle")
+    )
+
+
+def items_with_category(named_lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Every order line with its shopper and its product's department and aisle names."""
     owners = orders.select("order_id", "user_id")
     return (
-        lines_with_category(items, catalog)
-        .join(owners, "order_id", "left")
+        named_lines.join(owners, "order_id", "left")
         .select("order_id", "product_id", "add_to_cart_order", "reordered", "item_file", "user_id", "department", "aisle")
     )
 
@@ -66,12 +80,12 @@ def order_departments(items: DataFrame, catalog: DataFrame) -> DataFrame:
     return lines_with_category(items, catalog).select("order_id", "department").distinct()
 
 
-def order_line_summary(items: DataFrame, catalog: DataFrame) -> DataFrame:
+def order_line_summary(named_lines: DataFrame) -> DataFrame:
     """One pass over the lines: per order, ``basket_size`` and the set of its known
     ``departments`` (at most one entry per department, so bounded by the catalogue's
     department count, whatever the basket size).
     """
-    return lines_with_category(items, catalog).groupBy("order_id").agg(
+    return named_lines.groupBy("order_id").agg(
         F.count("product_id").alias("basket_size"),
         F.collect_set("department").alias("departments"),
     )

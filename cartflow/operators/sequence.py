@@ -29,8 +29,11 @@ def next_in_group(
     """Add ``out`` = ``value`` of the next row of the same ``group`` by ``sequence``.
 
     ``sequence[0]`` must be an integer column; rows are ordered by all ``sequence`` columns.
-    ``out`` is null on a group's last row and on every row whose group is null.
+    ``out`` is null on a group's last row and on every row whose group is null; rows without
+    a group stay out of the windows, however many there are.
     """
+    ungrouped = df.where(F.col(group).isNull()).withColumn(out, F.lit(None).cast(df.schema[value].dataType))
+    df = df.where(F.col(group).isNotNull())
     blk = F.floor(F.col(sequence[0]) / F.lit(block_size)).cast("long")
     with_blk = df.withColumn("_blk", blk)
     in_block = Window.partitionBy(group, "_blk").orderBy(*sequence)
@@ -39,16 +42,13 @@ def next_in_group(
         .withColumn("_has_next", F.lead(F.lit(True)).over(in_block).isNotNull())
     )
     head = F.min(F.struct(*[F.col(c) for c in sequence], F.col(value).alias("_v")))
-    heads = with_blk.where(F.col(group).isNotNull()).groupBy(group, "_blk").agg(head.alias("_head"))
+    heads = with_blk.groupBy(group, "_blk").agg(head.alias("_head"))
     by_block = Window.partitionBy(group).orderBy("_blk")
     following = heads.select(group, "_blk", F.lead(F.col("_head._v")).over(by_block).alias("_next_block_val"))
     joined = stepped.join(following, [group, "_blk"], "left")
-    result: Column = F.when(F.col(group).isNull(), F.lit(None)).when(
-        F.col("_has_next"), F.col("_next_val")
-    ).otherwise(F.col("_next_block_val"))
-    return joined.withColumn(out, result.cast(df.schema[value].dataType)).drop(
-        "_blk", "_next_val", "_has_next", "_next_block_val"
-    )
+    result = F.when(F.col("_has_next"), F.col("_next_val")).otherwise(F.col("_next_block_val"))
+    found = joined.withColumn(out, result.cast(df.schema[value].dataType))
+    return found.select(*df.columns, out).unionByName(ungrouped)
 
 
 def global_positions(df: DataFrame, order_by: list[Column], out: str = "pos") -> DataFrame:

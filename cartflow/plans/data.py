@@ -48,6 +48,10 @@ class OrderData:
     def baskets(self) -> DataFrame:
         return features.basket_size(self.items)
 
+    @cached_property
+    def named_lines(self) -> DataFrame:
+        return features.lines_with_names(self.items, self.raw.products, self.raw.aisles, self.raw.departments)
+
     @cached_property
     def enriched_orders(self) -> DataFrame:
         """Cleaned orders with basket size and department set, stored once.
@@ -56,7 +60,7 @@ class OrderData:
         statistics and department counts all read this order-sized table, and the stored
         copy cuts the lineage back to the line files.
         """
-        summary = features.order_line_summary(self.items, self.catalog)
+        summary = features.order_line_summary(self.named_lines)
         enriched = self.clean_orders.join(summary, "order_id", "left").select(
             *self.clean_orders.columns, "basket_size", "departments"
         )
@@ -66,15 +70,12 @@ class OrderData:
 
     @cached_property
     def orders_basket(self) -> DataFrame:
-        return self.enriched_orders.drop("departments")
+        """Cleaned orders with basket size, from the lines alone."""
+        return features.orders_with_basket(self.clean_orders, self.baskets)
 
     @cached_property
     def items_with_category(self) -> DataFrame:
-        return features.items_with_category(self.items, self.orders, self.catalog)
-
-    @cached_property
-    def order_departments(self) -> DataFrame:
-        return features.order_departments(self.items, self.catalog)
+        return features.items_with_category(self.named_lines, self.orders)
 
     @cached_property
     def diversity(self) -> DataFrame:
@@ -86,7 +87,7 @@ class OrderData:
 
     @cached_property
     def user_features(self) -> DataFrame:
-        return features.user_features(self.user_stats, self.diversity)
+        return features.user_features(features.user_order_stats(self.enriched_orders), self.diversity)
 
     @cached_property
     def labeled(self) -> DataFrame:
@@ -95,7 +96,8 @@ class OrderData:
     @cached_property
     def training(self) -> DataFrame:
         """The modelling table as a lazy plan."""
-        return features.assemble_training_table(self.labeled, self.user_features)
+        labeled = features.label_orders(self.enriched_orders.drop("departments"))
+        return features.assemble_training_table(labeled, self.user_features)
 
     @cached_property
     def stored_training(self) -> DataFrame:

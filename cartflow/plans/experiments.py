@@ -153,21 +153,27 @@ def compare_predictions(spark: SparkSession, sets: dict[str, str], out_dir: str
 
 PREDICTION_COLUMNS = ["order_id", "y_true", "y_pred", "y_prob"]
 
-# Run folder of the shared experiment per (application, data folder), with the input files
+# Run folder of the shared experiment per (application, data folder), with a mark of the input
 # it was built from; the model jobs of one session share one split and one fit per model.
-_SHARED_RUNS: dict[tuple[str, str], tuple[tuple[str, ...], str]] = {}
+_SHARED_RUNS: dict[tuple[str, str], tuple[tuple, str]] = {}
+
+
+def input_mark(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes whenever an input file is added, removed or written again."""
+    from cartflow.config import RAW_TABLES
+
+    files = spark.read.format("binaryFile").load([f"{data_dir}/{name}.parquet" for name in RAW_TABLES])
+    one = F.xxhash64("path", "length", "modificationTime")
+    return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(one), F.sum("length"), F.max("modificationTime")).first())
 
 
 def shared_experiment(spark: SparkSession, data_dir: str) -> Experiment:
     """The session's experiment for ``data_dir``: jobs share its stored split and models.
 
-    A new run starts when the folder's input files change.
+    A new run starts when the folder's input files change, also under the same names.
     """
-    from cartflow.config import RAW_TABLES
-    from cartflow.sources.tables import read_table
-
     key = (spark.sparkContext.applicationId, data_dir)
-    files = tuple(sorted(f for name in RAW_TABLES for f in read_table(spark, data_dir, name).inputFiles()))
+    files = input_mark(spark, data_dir)
     known = _SHARED_RUNS.get(key)
     if known and known[0] == files:
         return Experiment(spark, data_dir, run_dir=known[1])
@@ -247,3 +253,8 @@ def prediction_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_work_dir(spark, "stand-in-comparison")
     sets = stand_in_prediction_sets(spark, data_dir, run_dir)
     return compare_predictions(spark, sets, f"{run_dir}/comparison")
+
+
+def distinct_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of the models that have saved predictions."""
+    return metrics.distinct_models(stacked_predictions(spark, data_dir))

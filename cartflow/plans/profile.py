@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartflow.config import FEATURES, GAP, LABEL
 from cartflow.functions.columns import ratio
 from cartflow.operators import stats
 from cartflow.operators.joins import lookup_join
-from cartflow.operators.sketches import heavy_hitters
 from cartflow.plans.data import OrderData
 from cartflow.plans.training import with_base
 
@@ -123,8 +122,15 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products on at least 1% of lines, from per-partition bounded frequency summaries."""
-    return heavy_hitters(OrderData(spark, data_dir).items, "product_id", 0.01)
+    """Products on at least 1% of lines, from Spark's bounded frequency sketch.
+
+    At most 100 products can have 1% each; the sketch tracks 10,000, so a count is off by far
+    less than the quarter of a percent left below the bound.
+    """
+    bought = OrderData(spark, data_dir).items.where(F.col("product_id").isNotNull())
+    top = bought.agg(F.expr("approx_top_k(product_id, 200, 10000)").alias("top"), F.count(F.lit(1)).alias("n"))
+    found = top.select("n", F.explode("top").alias("t")).where("t.count >= 0.0075 * n")
+    return found.select(F.col("t.item").alias("product_id"), F.col("t.count").alias("n_approx"))
 
 
 def reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,3 +454,28 @@ SELECT user_id, count(*) AS n_gaps,
        quantile_cont(days_since_prior_order, 0.75) AS gap_q75
 FROM o WHERE user_id IS NOT NULL AND days_since_prior_order IS NOT NULL GROUP BY user_id
 """)
+
+
+def sorted_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders by weekday and hour in order of value, lines by department in order of count."""
+
+    def table(counts: DataFrame, key: str, *order: Column) -> DataFrame:
+        # One row for each weekday, hour or department: few enough to number in one window.
+        place = F.row_number().over(Window.orderBy(*order)).cast("int").alias("pos")
+        return counts.select(F.lit(key).alias("variable"), F.col(key).cast("string").alias("value"), "n", place)
+
+    days = table(orders_by_dow(spark, data_dir), "order_dow", F.col("order_dow"))
+    hours = table(orders_by_hour(spark, data_dir), "order_hour_of_day", F.col("order_hour_of_day"))
+    return days.union(hours).union(table(department_counts(spark, data_dir), "department", F.desc("n"), F.col("department")))
+
+
+SORTED_FREQUENCIES_SQL = f"""
+SELECT 'order_dow' AS variable, CAST(order_dow AS VARCHAR) AS value, n, CAST(row_number() OVER (ORDER BY order_dow) AS INT) AS pos
+FROM ({ORDERS_BY_DOW_SQL})
+UNION ALL
+SELECT 'order_hour_of_day', CAST(order_hour_of_day AS VARCHAR), n, CAST(row_number() OVER (ORDER BY order_hour_of_day) AS INT)
+FROM ({ORDERS_BY_HOUR_SQL})
+UNION ALL
+SELECT 'department', department, n, CAST(row_number() OVER (ORDER BY n DESC, department) AS INT)
+FROM ({DEPARTMENT_COUNTS_SQL})
+"""

@@ -8,9 +8,10 @@ check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartflow.config import HORIZON_DAYS, NEXT_GAP
 from cartflow.operators.features import drop_last_orders as _drop_last
 from cartflow.operators.sequence import global_positions
 from cartflow.plans.data import OrderData
@@ -189,3 +190,45 @@ def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
         [F.col("user_id").asc_nulls_last(), F.col("order_number").asc(), F.col("order_id").asc()],
         "pos",
     )
+
+
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five orders in shopper order."""
+    return order_history(spark, data_dir).where(F.col("pos") <= 5)
+
+
+PREVIEW_SQL = f"SELECT * FROM ({ORDER_HISTORY_SQL}) WHERE pos <= 5"
+
+
+def shopper_basket_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shopper, whether baskets grow: the slope of basket size over order numbers, and the
+    mean change of baskets that come before a long and before a short gap."""
+    orders = OrderData(spark, data_dir).labeled.where("user_id is not null and basket_size is not null")
+    before = F.lag("basket_size").over(Window.partitionBy("user_id").orderBy("order_number", "order_id"))
+    changes = orders.withColumn("change", F.col("basket_size") - before)
+    settled = lambda value: F.when(F.abs(value) < 1e-9, 0.0).otherwise(value)
+    slope = F.when(F.min("order_number") < F.max("order_number"), F.regr_slope("basket_size", "order_number"))
+    mean = lambda rows: F.avg(F.when(rows, F.col("change")))
+    return changes.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        settled(slope).alias("slope"),
+        settled(mean(F.col(NEXT_GAP) >= HORIZON_DAYS)).alias("change_before_long_gap"),
+        settled(mean(F.col(NEXT_GAP) < HORIZON_DAYS)).alias("change_before_short_gap"),
+    )
+
+
+SHOPPER_BASKET_TREND_SQL = f"""
+WITH o AS (
+    SELECT *, basket_size - lag(basket_size) OVER (PARTITION BY user_id ORDER BY order_number, order_id) AS change
+    FROM ({ORDER_LABELS_SQL}) WHERE user_id IS NOT NULL AND basket_size IS NOT NULL
+), t AS (
+    SELECT user_id, count(*) AS n_orders,
+        CASE WHEN min(order_number) < max(order_number) THEN regr_slope(basket_size, order_number) END AS slope,
+        avg(change) FILTER (days_until_next_order >= 7) AS long, avg(change) FILTER (days_until_next_order < 7) AS short
+    FROM o GROUP BY user_id
+)
+SELECT user_id, n_orders, CASE WHEN abs(slope) < 1e-9 THEN 0 ELSE slope END AS slope,
+    CASE WHEN abs(long) < 1e-9 THEN 0 ELSE long END AS change_before_long_gap,
+    CASE WHEN abs(short) < 1e-9 THEN 0 ELSE short END AS change_before_short_gap
+FROM t
+"""

@@ -31,7 +31,8 @@ def _typed(col: str, dtype: T.DataType):
     text = F.trim(F.col(col))
     missing = text.isin(MISSING_TEXT) | text.isNull()
     if isinstance(dtype, (T.IntegerType, T.LongType)):
-        value = F.floor(text.cast("double")).cast(dtype)
+        # Whole numbers are read as they stand; a decimal detour keeps every digit of "15.0".
+        value = F.coalesce(text.try_cast(dtype), F.floor(text.try_cast("decimal(38,10)")).cast(dtype))
     elif isinstance(dtype, T.DoubleType):
         value = text.cast("double")
     elif isinstance(dtype, T.TimestampType):
@@ -51,7 +52,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", False)
+        .option("multiLine", True)  # quoted texts may hold line breaks
         .option("inferSchema", False)
         .csv(path)
     )

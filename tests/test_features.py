@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cartflow.operators import cleaning, features
 from cartflow.operators.sequence import global_positions, next_in_group
+from cartflow.plans.data import OrderData
+from conftest import data_dir
 
 ORDERS_DDL = (
     "order_id bigint, user_id bigint, eval_set string, order_number int, order_dow int, order_hour_of_day int, "
@@ -25,14 +27,6 @@ def _lines(spark, rows):
     return spark.createDataFrame([(o, p, i + 1, r) for i, (o, p, r) in enumerate(rows)], LINES_DDL)
 
 
-def test_labels_of_two_shoppers(spark):
-    orders = _orders(spark, [(10, 1, 1, 0, 9, None), (11, 1, 2, 0, 9, 3.0), (12, 1, 3, 0, 9, 5.0),
-                             (20, 2, 1, 0, 9, None), (21, 2, 2, 0, 9, 10.0)])
-    with_basket = features.orders_with_basket(orders, spark.createDataFrame([], "order_id bigint, basket_size bigint"))
-    got = {r.order_id: (r.days_until_next_order, r.label_within7days) for r in features.label_orders(with_basket).collect()}
-    assert got == {10: (3.0, 1), 11: (5.0, 1), 12: (None, 0), 20: (10.0, 0), 21: (None, 0)}
-
-
 @pytest.fixture()
 def edge_case(spark):
     orders = _orders(spark, [
@@ -150,3 +144,9 @@ def test_hot_key_split_join_equals_plain_join(spark):
     split = lookup_join(lines, catalog, "product_id", hot_share=0.05)
     plain = lines.join(catalog, "product_id", "left")
     assert sorted(split.select("line", "department").collect()) == sorted(plain.select("line", "department").collect())
+
+
+def test_lines_join_small_lookups_without_a_shuffle_by_product(spark):
+    named = OrderData(spark, data_dir("sf0.01")).named_lines
+    plan = named._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(product_id" not in plan

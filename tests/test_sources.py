@@ -47,3 +47,14 @@ def test_training_table_from_csv_equals_parquet(spark):
     from_parquet = OrderData(spark, source).training
     assert sorted(from_csv.collect()) == sorted(from_parquet.collect())
     assert from_csv.where(F.col("basket_size").isNull()).count() == 0
+
+
+def test_csv_keeps_large_ids_line_breaks_and_decimals(spark, tmp_path):
+    from cartflow.sources.csv import read_csv_table, write_csv_table
+
+    rows = [(2**53 + 1, 'a "b",\nc', 1, 2), (9007199254740995, " x ", 3, None)]
+    write_csv_table(spark.createDataFrame(rows, "product_id long, product_name string, aisle_id long, department_id long"), str(tmp_path / "p"))
+    got = read_csv_table(spark, str(tmp_path / "p"), "products").collect()
+    assert sorted((r.product_id, r.product_name, r.aisle_id, r.department_id) for r in got) == sorted(rows)
+    (tmp_path / "q.csv").write_text("product_id,product_name,aisle_id\n9007199254740993.0,y,NaN\n")
+    assert read_csv_table(spark, str(tmp_path / "q.csv"), "products").first()[:3] == (2**53 + 1, "y", None)

@@ -1,4 +1,4 @@
-"""Histograms, summaries, correlations and sketches on small known inputs."""
+"""Histograms, summaries, and correlations on small known inputs."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartflow.operators import stats
-from cartflow.operators.sketches import heavy_hitters
 
 
 def _values(spark, values, name="v"):
@@ -48,18 +47,6 @@ def test_correlation_with_gaps_and_constant(spark):
     assert cells[("a", "b")] is None and cells[("a", "a")] is None
 
 
-def test_heavy_hitters_bounds(spark):
-    # made-up skewed keys: key 7 on a third of the rows, keys 1..5 on 3% each, a long tail
-    rows = [(7,)] * 3000 + [(k,) for k in range(1, 6) for _ in range(300)] + [(1000 + i,) for i in range(5500)]
-    df = spark.createDataFrame(rows, "product_id long").repartition(5)
-    got = {r.product_id: r.n_approx for r in heavy_hitters(df, "product_id", 0.01).collect()}
-    n = len(rows)
-    exact = {7: 3000, **{k: 300 for k in range(1, 6)}}
-    assert set(exact) <= set(got)
-    for k, v in got.items():
-        assert abs(v - exact.get(k, 1)) <= 0.005 * n
-
-
 def test_approx_quantiles_rank_error(spark):
     values = list(range(1000))
     rows = stats.approx_quantiles(_values(spark, values), "v", [0.25, 0.5, 0.75]).collect()
