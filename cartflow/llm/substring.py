@@ -11,8 +11,9 @@ in a document with a smaller doc_id. The search follows a de Bruijn graph of the
 3. Windows on these paths look up their source, the first place with the same hash, and
    count only if a second hash taken at the source's coordinates agrees as well.
 
-Each batch settles its own repeats before the shuffle, so a sentence that a third of all
-documents share sends one row for each batch, not one for each document.
+Each batch settles its own repeats before the shuffle, and neighbouring windows it has settled
+travel as one run. So a passage that a third of all documents share sends its windows once for
+each batch, and one short row for each document.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ WINDOW_WORDS = 13
 EDGE_WORDS = 5
 BATCH_ROWS = 2500
 CHECK_BITS = 23
+LONGEST_RUN = 1 << 22  # windows in one row, fewer than fit into the check's bits
+RUN = 1 << CHECK_BITS
 LAST = np.uint64(2**64 - 1)
 
 
@@ -129,8 +132,8 @@ def shared_edges(docs: DataFrame) -> DataFrame:
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, places): the starts of each document's windows that also start in a document
-    with a smaller doc_id."""
+    """(doc_id, runs): the windows of each document that also start in a document with a smaller
+    doc_id, as runs of neighbours: the first one's place times RUN, plus their number."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, BATCH_ROWS):
@@ -142,19 +145,30 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
             key, check = words.grams(words.window, 0xD6E8FEB86659FD93)[at], words.grams(words.window, 0xA0761D6478BD642F)[at]
             low, _ = first_of_batch(key ^ mixed(check), doc)
             settled = low < doc
+            place = at - words.starts[words.doc[at]]
+            joined = settled[1:] & settled[:-1] & (np.diff(at) == 1) & (np.diff(words.doc[at]) == 0) & (place[1:] % LONGEST_RUN != 0)
+            head = np.flatnonzero(np.concatenate([[True], ~joined])[: len(at)])
+            length = np.diff(np.append(head, len(at)))
+            doc, key, check, settled = doc[head], key[head], check[head], settled[head]
             alone = np.where(settled, doc.view(np.uint64), key)
-            spot = (at - words.starts[words.doc[at]]) << CHECK_BITS + 1 | (check >> np.uint64(64 - CHECK_BITS)).astype(np.int64) << 1 | settled
+            detail = np.where(settled, length, (check >> np.uint64(64 - CHECK_BITS)).astype(np.int64))
+            spot = place[head] << CHECK_BITS + 1 | detail << 1 | settled
             yield pa.record_batch([pa.array(alone.view(np.int64)), pa.array(doc), pa.array(spot)], ["key", "doc_id", "spot"])
 
     paths = docs.select("doc_id", "text").join(shared_edges(docs), "doc_id")
-    # From the top, spot holds the place, the second hash and whether the batch has settled that
-    # the window repeats.
+    # From the top, spot holds the place, the second hash and a zero; or, for a run of windows
+    # that the batch has settled to repeat, the place, their number and a one.
     rows = paths.mapInArrow(run, "key long, doc_id long, spot long")
+    # Shuffled before the window adds its sort value, which would travel along.
+    rows = rows.repartition("key")
     source = F.min(F.struct("doc_id", "spot")).over(Window.partitionBy("key"))
-    agrees = F.col("source.spot").bitwiseXOR(F.col("spot")).bitwiseAND((1 << CHECK_BITS + 1) - 2) == 0
-    repeats = (F.col("spot") % 2 == 1) | ((F.col("source.doc_id") < F.col("doc_id")) & agrees)
+    detail = (1 << CHECK_BITS + 1) - 2
+    agrees = F.col("source.spot").bitwiseXOR(F.col("spot")).bitwiseAND(detail) == 0
+    settled = F.col("spot") % 2 == 1
+    repeats = settled | ((F.col("source.doc_id") < F.col("doc_id")) & agrees)
+    run_of = F.when(settled, F.shiftright("spot", 1)).otherwise(F.shiftright("spot", CHECK_BITS + 1) * RUN + 1)
     found = rows.withColumn("source", source).where(repeats)
-    return found.groupBy("doc_id").agg(F.collect_list(F.shiftright("spot", CHECK_BITS + 1).cast("int")).alias("places"))
+    return found.groupBy("doc_id").agg(F.collect_list(run_of).alias("runs"))
 
 
 def without_repeats(docs: DataFrame, keep_layout: bool = True, counts: str | None = None) -> DataFrame:
@@ -166,22 +180,23 @@ def without_repeats(docs: DataFrame, keep_layout: bool = True, counts: str | Non
     nothing; repeated rows of one doc_id count as one document. Other columns are kept.
     """
     known = docs.where("doc_id is not null")
-    places = spare_name(docs, "places")
+    runs = spare_name(docs, "runs")
     counted = counts or spare_name(docs, "counts")
     windows = repeated_windows(known.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
-    marked = known.join(windows.select("doc_id", F.col("places").alias(places)), "doc_id", "left").select(*docs.columns, places)
-    marked = marked.union(docs.where("doc_id is null").withColumn(places, F.lit(None).cast("array<int>")))
+    marked = known.join(windows.select("doc_id", F.col("runs").alias(runs)), "doc_id", "left").select(*docs.columns, runs)
+    marked = marked.union(docs.where("doc_id is null").withColumn(runs, F.lit(None).cast(marked.schema[runs].dataType)))
     at = docs.columns.index("text")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts, total, removed = [], [], []
-            for text, starts in zip(batch.column(at).cast(pa.binary()).to_pylist(), batch.column(batch.num_columns - 1)):
+            for text, found in zip(batch.column(at).cast(pa.binary()).to_pylist(), batch.column(batch.num_columns - 1)):
                 words = (text or b"").split()
                 gone = 0
-                if starts.is_valid:
-                    starts = starts.values.to_numpy()
-                    edge = np.bincount(starts, minlength=len(words) + 1) - np.bincount(starts + WINDOW_WORDS, minlength=len(words) + 1)
+                if found.is_valid:
+                    starts, length = np.divmod(found.values.to_numpy(), RUN)
+                    ends = starts + length - 1 + WINDOW_WORDS
+                    edge = np.bincount(starts, minlength=len(words) + 1) - np.bincount(ends, minlength=len(words) + 1)
                     kept = np.cumsum(edge)[:-1] == 0
                     gone = len(words) - int(kept.sum())
                     words = compress(words, kept.tolist())
