@@ -4,6 +4,9 @@ Candidates are cut into blocks of neighbouring ids. A block keeps the largest an
 value of every component, which bound the score any of its vectors can reach. Each query
 visits the blocks from the highest bound down and stops when the bound falls below the k-th
 best score found, so the result is that of a full search.
+
+Queries are searched in groups and candidates in parts. Each group meets each part on its own,
+so no task reads all candidates, however many there are.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from cartflow.llm.common import stored
 
 BLOCK_ROWS = 256
 SHELF_ROWS = 4096
+PART_ROWS = 4 * SHELF_ROWS
 QUERY_ROWS = 4096
 
 
@@ -68,7 +72,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Without rows on either side the result is empty.
     """
     size = queries.count()
-    groups = max(1, -(-size // QUERY_ROWS))
+    groups, parts = max(1, -(-size // QUERY_ROWS)), max(1, -(-vectors.count() // PART_ROWS))
 
     def shelve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,8 +95,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     form = "vec_id long, vector array<double>"
     typed = [x.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>")) for x in (vectors, queries)]
     shelves = typed[0].repartitionByRange("vec_id").sortWithinPartitions("vec_id").mapInArrow(shelve, f"shelf array<struct<{form.replace(' ', ':').replace(',:', ',')}>>")
+    shelves = shelves.withColumn("part", F.pmod(F.xxhash64(F.col("shelf")[0]["vec_id"]), F.lit(parts)))
     shelves = shelves.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     asked = typed[1].groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int").alias("group")).agg(F.collect_list(F.struct("vec_id", "vector")).alias("asked"))
-    found = stored(shelves.join(asked, "group").select("asked", "shelf").mapInArrow(search, "query_id long, vec_id long, score double"))
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    found = stored(shelves.join(asked, ["group", "part"]).select("asked", "shelf").mapInArrow(search, "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

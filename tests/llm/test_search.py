@@ -19,7 +19,7 @@ def found(spark, queries, vectors, k):
 
 
 def test_equals_scoring_every_pair(spark, monkeypatch):
-    for name, rows in (("BLOCK_ROWS", 8), ("SHELF_ROWS", 50), ("QUERY_ROWS", 20)):
+    for name, rows in (("BLOCK_ROWS", 8), ("SHELF_ROWS", 50), ("PART_ROWS", 100), ("QUERY_ROWS", 20)):
         monkeypatch.setattr(search, name, rows)
     rng = np.random.default_rng(3)
     vectors = {int(i) * 7 - 300: rng.integers(-4, 5, 6) for i in range(300)}
