@@ -1,9 +1,9 @@
 """Joins of a large fact table to a lookup table, safe against size and key skew.
 
-A lookup side is broadcast only after a check proves it small. A lookup that may grow
-with the data is joined by key instead; keys that carry a large share of the fact rows
-(one product can be on a tenth of all order lines) are split off and served from a
-broadcast of just their lookup rows, whose number is bounded by ``1 / hot_share``.
+The planner checks a lookup's size and broadcasts only a small one; others are joined by
+key. Keys that carry a large share of the fact rows (one product can be on a tenth of all
+order lines) can be split off and served from a broadcast of just their lookup rows, whose
+number is bounded by ``1 / hot_share``.
 """
 
 from __future__ import annotations
@@ -12,32 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def lookup_join(
     fact: DataFrame,
     lookup: DataFrame,
     key: str,
     how: str = "left",
-    max_broadcast_rows: int | None = None,
     hot_share: float | None = None,
 ) -> DataFrame:
     """Join ``fact`` to ``lookup`` on ``key`` (``lookup`` holds each key at most once).
 
-    * ``max_broadcast_rows``: broadcast the lookup after checking it has at most that many
-      rows (one cheap ``limit`` count); use it for lookups of known small size.
     * ``hot_share``: split off fact keys holding at least that share of the fact rows and
       serve them from a broadcast of their own lookup rows.
     * Otherwise the planner chooses: Spark broadcasts a side whose measured size is under
       ``spark.sql.autoBroadcastJoinThreshold`` (re-checked at runtime by adaptive
       execution) and else sorts and merges, splitting skewed partitions of the fact side.
     """
-    if max_broadcast_rows is not None and has_at_most(lookup, max_broadcast_rows):
-        return fact.join(F.broadcast(lookup), key, how)
     if hot_share is not None:
         return split_hot_keys_join(fact, lookup, key, how, hot_share)
     return fact.join(lookup, key, how)

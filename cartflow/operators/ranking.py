@@ -100,9 +100,8 @@ def score_curve(
         F.coalesce(F.sum("_bn").over(higher), F.lit(0)).alias("_neg_above"),
     )
     within = Window.partitionBy(*groups, "_b").orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    # groups x buckets rows at most: broadcast
     return (
-        per_score.join(F.broadcast(offsets), groups + ["_b"])
+        per_score.join(offsets, groups + ["_b"])
         .withColumn("tp", (F.col("_pos_above") + F.sum("pos").over(within)).cast("long"))
         .withColumn("fp", (F.col("_neg_above") + F.sum("neg").over(within)).cast("long"))
         .select(*groups, score, "pos", "neg", "tp", "fp")

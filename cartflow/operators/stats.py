@@ -101,7 +101,7 @@ def histogram(df: DataFrame, value: str, n_bins: int, groups: list[str] | None =
         .withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(n_bins)))
         .select(*keys, "_lo", "_w", "_total")
     )
-    binned = values.join(F.broadcast(ranges), keys).select(
+    binned = values.join(ranges, keys).select(
         *keys, equal_width_bin(F.col("_v"), F.col("_lo"), F.col("_w"), n_bins).alias("bin")
     )
     counts = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n"))

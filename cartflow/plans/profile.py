@@ -117,8 +117,7 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = stats.frequencies(data.items, ["product_id"])
     top = stats.top_k(counts, 10, [F.col("n").desc(), F.col("product_id").asc()])
     names = data.raw.products.select("product_id", "product_name")
-    # ten rows: the top list is the side that is broadcast
-    return names.join(F.broadcast(top), "product_id", "right").select("rank", "product_id", "product_name", "n")
+    return top.join(names, "product_id", "left").select("rank", "product_id", "product_name", "n")
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,14 +203,14 @@ def shopping_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exploratory profile in one long table: (profile, key, n, value).
 
     Counts land in ``n`` and statistics in ``value``; ``key`` names the bucket or the
-    statistic. All profiles are one Spark job over shared scans of the raw tables.
+    statistic. A histogram's ``value`` is the lower edge of the bin. All profiles are one Spark job over shared scans of the raw tables.
     """
     data = OrderData(spark, data_dir)
 
-    def counts(name: str, df: DataFrame, key: str) -> DataFrame:
+    def counts(name: str, df: DataFrame, key: str, value: str | None = None) -> DataFrame:
         return df.select(
             F.lit(name).alias("profile"), F.col(key).cast("string").alias("key"),
-            F.col("n").cast("long").alias("n"), F.lit(None).cast("double").alias("value"),
+            F.col("n").cast("long").alias("n"), (F.col(value) if value else F.lit(None)).cast("double").alias("value"),
         )
 
     def values(name: str, df: DataFrame, cols: list[str]) -> DataFrame:
@@ -231,8 +230,6 @@ def shopping_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     dow_hour = stats.frequencies(data.orders, ["order_dow", "order_hour_of_day"]).select(
         F.concat_ws(":", "order_dow", "order_hour_of_day").alias("key"), "n"
     )
-    basket_hist = stats.histogram(data.baskets, "basket_size", 30).select(F.col("bin").alias("key"), "n")
-    gap_hist = stats.histogram(data.clean_orders, GAP, 30).select(F.col("bin").alias("key"), "n")
     parts = [
         counts("orders_by_dow", stats.frequencies(data.orders, ["order_dow"]), "order_dow"),
         counts("orders_by_hour", stats.frequencies(data.orders, ["order_hour_of_day"]), "order_hour_of_day"),
@@ -241,8 +238,8 @@ def shopping_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         counts("aisle_counts", aisles, "aisle"),
         counts("top_products", products, "product_id"),
         counts("reorder_counts", stats.frequencies(data.items, ["reordered"]), "reordered"),
-        counts("basket_size_histogram", basket_hist, "key"),
-        counts("gap_histogram", gap_hist, "key"),
+        counts("basket_size_histogram", stats.histogram(data.baskets, "basket_size", 30), "bin", "lower"),
+        counts("gap_histogram", stats.histogram(data.clean_orders, GAP, 30), "bin", "lower"),
         values("gap_summary", stats.summary(data.clean_orders, GAP), ["n", "mean", "sd", "min", "q25", "q50", "q75", "max"]),
         values(
             "basket_summary",
