@@ -35,10 +35,11 @@ def made_documents():
 
 def test_equals_a_search_of_all_windows(spark, monkeypatch):
     docs = made_documents()
-    table = spark.createDataFrame([(i, t, "x", i) for i, t in docs.items()], "doc_id long, text string, places string, n_words long").repartition(4)
+    table = spark.createDataFrame([(i, t, "x", i) for i, t in docs.items()], "doc_id long, text string, runs string, n_words long").repartition(4)
     want = plain(docs)
-    for batch_rows in (1000, 7):
+    for batch_rows, longest_run in ((1000, 1 << 22), (1000, 5), (7, 5)):
         monkeypatch.setattr(substring, "BATCH_ROWS", batch_rows)
+        monkeypatch.setattr(substring, "LONGEST_RUN", longest_run)
         got = substring.without_repeats(table, keep_layout=False, counts="counts").collect()
         assert {r.doc_id: (r.counts.n_words, r.text.split(" ") if r.text else []) for r in got} == want
         assert all(r.counts.n_removed == r.counts.n_words - len(want[r.doc_id][1]) for r in got)
