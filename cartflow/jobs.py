@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cartflow.plans import evaluation, experiments, profile, quality, training
+from cartflow.plans import evaluation, experiments, forecasts, profile, quality, segments, training
 
 JOBS = {
     # data preparation and features
@@ -75,4 +75,10 @@ JOBS = {
     "resume_experiment": experiments.resume_experiment,
     "stacked_predictions": experiments.stacked_predictions,
     "prediction_comparison": experiments.prediction_comparison,
+    "csv_predictions": experiments.csv_predictions,
+    # forecasts and segments
+    "return_forecast": forecasts.return_forecast,
+    "forecast_backtest": forecasts.forecast_backtest,
+    "basket_affinities": segments.basket_affinities,
+    "shopper_segments": segments.shopper_segments,
 }

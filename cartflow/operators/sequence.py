@@ -51,6 +51,23 @@ def next_in_group(
     return found.select(*df.columns, out).unionByName(ungrouped)
 
 
+def running_sums(df: DataFrame, group: str, sequence: list[str], sums: dict[str, str], block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add, for each ``new: column`` of ``sums``, the sum of ``column`` over the rows of the same
+    ``group`` up to and including this one by ``sequence``; nulls add nothing.
+
+    ``sequence[0]`` must be an integer column. Rows are summed inside blocks, as in
+    :func:`next_in_group`, and start from the totals of the group's earlier blocks.
+    """
+    blocks = df.withColumn("_blk", F.floor(F.col(sequence[0]) / F.lit(block_size)).cast("long"))
+    totals = blocks.groupBy(group, "_blk").agg(*(F.sum(c).alias(f"_{new}") for new, c in sums.items()))
+    earlier = Window.partitionBy(group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(group, "_blk", *(F.coalesce(F.sum(f"_{new}").over(earlier), F.lit(0)).alias(f"_{new}") for new in sums))
+    so_far = Window.partitionBy(group, "_blk").orderBy(*sequence).rowsBetween(Window.unboundedPreceding, 0)
+    inside = blocks.select("*", *(F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(new) for new, c in sums.items()))
+    joined = inside.join(starts, [group, "_blk"])
+    return joined.select(*df.columns, *((F.col(new) + F.col(f"_{new}")).alias(new) for new in sums))
+
+
 def global_positions(df: DataFrame, order_by: list[Column], out: str = "pos") -> DataFrame:
     """Add ``out`` = 1-based position of each row in the total order ``order_by``.
 

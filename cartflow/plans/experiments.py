@@ -24,15 +24,23 @@ from cartflow.operators import metrics, models, stats
 from cartflow.operators.ranking import stratified_split
 from cartflow.plans.data import OrderData
 from cartflow.session import new_work_dir
-from cartflow.sources.predictions import read_predictions, stack_predictions, write_predictions, write_report
+from cartflow.sources.csv import read_csv_tables
+from cartflow.sources.predictions import PREDICTION_SCHEMA, read_predictions, stack_predictions, write_predictions, write_report
 
 
 class Experiment:
-    """One run folder holding the stored inputs, fitted models and outputs of model jobs."""
+    """One run folder holding the stored inputs, fitted models and outputs of model jobs.
 
-    def __init__(self, spark: SparkSession, data_dir: str, run_dir: str | None = None, **model_overrides):
+    ``data`` is a folder of Parquet tables, or an :class:`OrderData` on tables from elsewhere.
+    Predictions are written as ``prediction_format``, ``parquet`` or ``csv``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data: str | OrderData, run_dir: str | None = None, prediction_format: str = "parquet", **model_overrides
+    ):
         self.spark = spark
-        self.data = OrderData(spark, data_dir)
+        self.data = data if isinstance(data, OrderData) else OrderData(spark, data)
+        self.prediction_format = prediction_format
         self.run_dir = (run_dir or new_work_dir(spark, "experiment")).rstrip("/")
         self.model_overrides = model_overrides
         self.log: list[tuple[str, str]] = []
@@ -96,9 +104,9 @@ class Experiment:
 
     def predictions(self, kind: str) -> DataFrame:
         def build(p: str) -> None:
-            write_predictions(models.score(self.model(kind), self.test_rows()), p)
+            write_predictions(models.score(self.model(kind), self.test_rows()), p, self.prediction_format)
 
-        return read_predictions(self.spark, self.stage(f"predictions/{kind}", build))
+        return read_predictions(self.spark, self.stage(f"predictions/{kind}", build), self.prediction_format)
 
     def report(self, kind: str) -> DataFrame:
         """Per-class report of the model's saved predictions; also saved as text."""
@@ -187,6 +195,15 @@ def logistic_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_experiment(spark, data_dir).run_model("logistic").select(*PREDICTION_COLUMNS)
 
 
+def csv_baseline(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """The logistic job over a folder of CSV tables, with its test predictions saved as CSV.
+
+    Every call without ``run_dir`` is a new run, so changed files give new predictions.
+    """
+    data = OrderData.from_tables(spark, read_csv_tables(spark, folder))
+    return Experiment(spark, data, run_dir, prediction_format="csv").run_model("logistic")
+
+
 def forest_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest job: class-balanced random forest on the shared split; test predictions."""
     return shared_experiment(spark, data_dir).run_model("forest").select(*PREDICTION_COLUMNS)
@@ -228,7 +245,7 @@ def resume_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return restarted.progress()
 
 
-def stand_in_prediction_sets(spark: SparkSession, data_dir: str, run_dir: str) -> dict[str, str]:
+def stand_in_prediction_sets(spark: SparkSession, data_dir: str, run_dir: str, fmt: str = "parquet") -> dict[str, str]:
     """Write one prediction set per stand-in model under ``run_dir``, overwriting."""
     from cartflow.plans.evaluation import EvalData, stand_in_models
 
@@ -237,7 +254,7 @@ def stand_in_prediction_sets(spark: SparkSession, data_dir: str, run_dir: str) -
     for name, formula in stand_in_models().items():
         rows = test_rows.withColumn("y_true", F.col(LABEL)).withColumn("y_prob", formula.cast("double"))
         path = f"{run_dir.rstrip('/')}/predictions/{name}"
-        write_predictions(metrics.predict_class(rows), path)
+        write_predictions(metrics.predict_class(rows), path, fmt)
         sets[name] = path
     return sets
 
@@ -248,6 +265,12 @@ def stacked_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_predictions(spark, sets).select("model", "order_id", "user_id", "y_true", "y_pred", "y_prob")
 
 
+def csv_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each stand-in model's predictions as CSV, read the files back and stack them by model."""
+    sets = stand_in_prediction_sets(spark, data_dir, new_work_dir(spark, "csv-predictions"), "csv")
+    return stack_predictions(spark, sets, "csv").select("model", *PREDICTION_SCHEMA.fieldNames())
+
+
 def prediction_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparison job over the stand-in models' saved prediction sets."""
     run_dir = new_work_dir(spark, "stand-in-comparison")

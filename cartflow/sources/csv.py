@@ -53,6 +53,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", True)  # quoted texts may hold line breaks
+        .option("nullValue", "\0")  # only an unquoted empty field is null; "" is an empty text
         .option("inferSchema", False)
         .csv(path)
     )
@@ -80,5 +81,6 @@ def write_csv_table(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
     )

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from cartflow.plans import evaluation, profile, quality, training
+from cartflow.plans import evaluation, profile, quality, segments, training
 from conftest import assert_same_rows, data_dir, duck
 
-MODULES = [training, profile, evaluation, quality]
+MODULES = [training, profile, evaluation, quality, segments]
 JOBS = [
     (module, name.removesuffix("_SQL").lower())
     for module in MODULES
