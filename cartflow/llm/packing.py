@@ -153,7 +153,9 @@ def pack(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
     lengths, firsts, _, sequences, offsets = plan.T
     starts = lengths * NUMBERS + firsts
-    order = F.struct(*(F.col(f"`{c}`") for c in items.columns))
+    # Binary values take part by their hash, so that token ids aren't shuffled twice.
+    binary = {f.name for f in items.schema if isinstance(f.dataType, T.BinaryType)}
+    order = F.struct(*(F.xxhash64(f"`{c}`").alias(c) if c in binary else F.col(f"`{c}`") for c in items.columns))
     ranked = numbered(items.withColumn("packing_order", order), ["length"], "packing_order", "packing_number")
     ranked = ranked.select(*items.columns, "packing_number")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.llm import pii, queries, simhash, substring, toxicity
+from cartflow.llm import packing, pii, queries, simhash, substring, toxicity
 from cartflow.session import new_work_dir
 
 
@@ -38,8 +38,11 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every document's tokens in the training sequences."""
-    return queries.packed(docs)
+    """Every document's token ids and their place in the training sequences.
+
+    A sequence is the ``ids`` of its rows joined in order of ``offset``; see ``packing.pieces``.
+    """
+    return packing.pack(packing.pieces(docs, queries.vocabulary_file("byte_bpe_50k.json")))
 
 
 STAGES = [
