@@ -23,7 +23,7 @@ OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 #: What each kind of value looks like. Checks that a pattern can't make follow in pseudonym().
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{64}|[0-9a-f]{40}|[0-9a-f]{32})(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{64}|[0-9a-fA-F]{40}|[0-9a-fA-F]{32})(?![0-9A-Za-z])",
     "address": rf"(?<![0-9.]){OCTET}(?:\.{OCTET}){{3}}(?![0-9]|\.[0-9])",
     "date": r"(?<![0-9./-])(?:[12][0-9]{3}([-/.])[01][0-9]\1[0-3][0-9]|[0-3][0-9]([-/.])[01][0-9]\2[12][0-9]{3})(?![0-9]|[./-][0-9])",
     "card": r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\3[0-9]{4}\3[0-9]{4})(?![0-9A-Za-z])",
@@ -32,7 +32,7 @@ KINDS = {
 }
 ANY_KIND = "|".join(KINDS.values())
 #: Holds for every text with a value of some kind, and is quick to rule out.
-HINT = r"@|[0-9][0-9./() -]{5}|[0-9a-f]{32}"
+HINT = r"@|[0-9][0-9./() -]{5}|[0-9a-fA-F]{32}"
 
 CYCLE_DAYS = 146_097
 CYCLE_START = "1800-01-01"
@@ -68,8 +68,13 @@ def symbol(value: Column, size: Column | int) -> Column:
 
 
 def permuted_text(text: Column, key: str, hexadecimal: bool = False) -> Column:
-    """``text`` with its digits and letters permuted within their kind."""
+    """``text`` with its digits and letters permuted within their kind.
+
+    A hexadecimal text is permuted as a number and keeps its letter case: where a digit becomes
+    a letter, it is a capital if the text has capitals only.
+    """
     code = F.ascii
+    capitals = F.regexp_like(text, F.lit("^[0-9]*[A-F][0-9A-F]*$"))
     first = {10: ord("0"), 26: ord("a"), 27: ord("A")}
 
     def read(c: Column) -> Column:
@@ -80,7 +85,8 @@ def permuted_text(text: Column, key: str, hexadecimal: bool = False) -> Column:
 
     def write(c: Column, s: Column) -> Column:
         if hexadecimal:
-            return F.lower(F.conv(s.value.cast("string"), 10, 16))
+            digit = F.conv(s.value.cast("string"), 10, 16)
+            return F.when(capitals | c.between("A", "F"), digit).otherwise(F.lower(digit))
         start = F.when(c.between("0", "9"), first[10]).when(c.between("a", "z"), first[26]).otherwise(first[27])
         return F.when(s.range > 1, F.char(s.value + start)).otherwise(c)
 
