@@ -2,8 +2,8 @@
 
 Texts are read as lower-case words, so punctuation and line breaks don't matter. A rule is a
 pattern for one wording of one license, gated by a plain keyword. Rules run in order of
-priority, longer wordings first, and a match takes its words out of the text: a detection
-that lies inside an earlier one, or overlaps it, is suppressed.
+priority, surer wordings and more specific names first, and a match takes its words out of the
+text: a detection that lies inside an earlier one, or overlaps it, is suppressed.
 """
 
 from __future__ import annotations
@@ -14,13 +14,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+SPACES = str.maketrans("-.", "  ")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: Phrases that are always reported, wherever they stand, and the label each one gives.
 BASE_PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
 
-#: License label, keyword that must occur, and pattern of its name over lower-case words.
+BY, NC, SA = "(?:by|attribution)", "(?:nc|non ?commercial)", "(?:sa|share ?alike)"
+ND = "(?:nd|no ?deriv(?:ative)?s?(?: works)?)"
+CREATIVE_COMMONS = (
+    ("cc-by-nc-sa", f"{BY} {NC} {SA}"),
+    ("cc-by-nc-nd", f"{BY} {NC} {ND}"),
+    ("cc-by-nc", f"{BY} {NC}"),
+    ("cc-by-nd", f"{BY} {ND}"),
+    ("cc-by-sa", f"{BY} {SA}"),
+    ("cc-by", BY),
+)
+STARTS = (("cc", "cc"), ("creative", "creative commons"), ("creativecommons", "creativecommons org licenses"))
+
+#: License label, keyword that every match contains, and pattern of a name over lower-case words.
+#: Where one name begins or ends like another, the more specific one stands first.
 NAMES = (
+    *((label, keyword, f"{start} {terms}(?: \\d(?: \\d)?)?") for label, terms in CREATIVE_COMMONS for keyword, start in STARTS),
     ("0bsd", "0bsd", "0bsd"),
     ("afl-3.0", "academic", "academic free license(?: v(?:ersion)?)?(?: 3(?: 0)?)?"),
     ("agpl-3.0", "affero", "(?:gnu )?affero general public license(?: v(?:ersion)? ?3(?: 0)?)?"),
@@ -31,34 +46,29 @@ NAMES = (
     ("bsd-3-clause", "bsd", "(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)(?: license)?"),
     ("bsl-1.0", "boost", "boost software license(?: version)?(?: 1 0)?"),
     ("busl-1.1", "business", "business source license(?: version)?(?: 1 1)?"),
-    ("cc-by", "cc", "(?:cc|creative commons) (?:by|attribution)(?: \\d(?: \\d)?)?"),
-    ("cc-by-nc", "cc", "(?:cc|creative commons) (?:by|attribution) (?:nc|noncommercial)(?: \\d(?: \\d)?)?"),
-    ("cc-by-nc-nd", "cc", "(?:cc|creative commons) by nc nd(?: \\d(?: \\d)?)?"),
-    ("cc-by-nc-sa", "cc", "(?:cc|creative commons) by nc sa(?: \\d(?: \\d)?)?"),
-    ("cc-by-nd", "cc", "(?:cc|creative commons) by nd(?: \\d(?: \\d)?)?"),
-    ("cc-by-sa", "cc", "(?:cc|creative commons) (?:by|attribution) (?:sa|sharealike)(?: \\d(?: \\d)?)?"),
     ("cc0-1.0", "cc0", "cc0(?: 1 0)?(?: universal)?"),
     ("cddl-1.0", "common", "common development and distribution license(?: 1 0)?"),
     ("cecill-2.1", "cecill", "cecill(?: 2 1)?"),
     ("cpl-1.0", "common", "common public license(?: version)?(?: 1 0)?"),
-    ("epl-1.0", "eclipse", "eclipse public license(?: version| v)? 1 0"),
+    ("epl-1.0", "eclipse", "eclipse public license(?: v(?:ersion)?)? ?1 0"),
     ("epl-2.0", "eclipse", "eclipse public license(?: version| v)?(?: 2 0)?"),
     ("eupl-1.2", "european", "european union public licen[cs]e(?: v? ?1 2)?"),
     ("gfdl-1.3", "documentation", "(?:gnu )?free documentation license(?: version)?(?: 1 3)?"),
+    ("lgpl-2.1", "lesser", "(?:gnu )?lesser general public license v(?:ersion)? ?2(?: 1)?"),
+    ("lgpl-3.0", "lesser", "(?:gnu )?lesser general public license v(?:ersion)? ?3"),
     ("gpl-2.0", "general", "(?:gnu )?general public license v(?:ersion)? ?2"),
     ("gpl-3.0", "general", "(?:gnu )?general public license v(?:ersion)? ?3"),
     ("isc", "isc", "isc license"),
-    ("lgpl-2.1", "lesser", "(?:gnu )?lesser general public license v(?:ersion)? ?2(?: 1)?"),
-    ("lgpl-3.0", "lesser", "(?:gnu )?lesser general public license v(?:ersion)? ?3"),
     ("llama", "llama", "llama \\d (?:community )?license(?: agreement)?"),
-    ("mit", "mit", "(?:mit|expat) license"),
-    ("mpl-1.1", "mozilla", "mozilla public license(?: version| v)? 1 1"),
+    ("mit", "mit", "mit license"),
+    ("mit", "expat", "expat license"),
+    ("mpl-1.1", "mozilla", "mozilla public license(?: v(?:ersion)?)? ?1 1"),
     ("mpl-2.0", "mozilla", "mozilla public license(?: version| v)?(?: 2 0)?"),
     ("ms-pl", "microsoft", "microsoft public license"),
     ("ncsa", "illinois", "university of illinois ncsa open source license"),
     ("odbl-1.0", "database", "open (?:data commons open )?database license"),
     ("ofl-1.1", "font", "(?:sil )?open font license(?: version)?(?: 1 1)?"),
-    ("openrail", "rail", "(?:creativeml )?open rail(?: m)?(?: license)?"),
+    ("openrail", "rail", "(?:creativeml )?open ?rail(?: m)?(?: license)?"),
     ("osl-3.0", "open", "open software license(?: v(?:ersion)?)?(?: 3 0)?"),
     ("postgresql", "postgresql", "postgresql license"),
     ("proprietary", "reserved", "all rights reserved"),
@@ -68,28 +78,24 @@ NAMES = (
     ("unlicense", "unlicense", "(?:the )?unlicense"),
     ("upl-1.0", "universal", "universal permissive license(?: v(?:ersion)?)?(?: 1 0)?"),
     ("w3c", "w3c", "w3c software (?:notice and )?license"),
-    ("wtfpl", "want", "do what the f\\w* you want to public license"),
+    ("wtfpl", "want", "do what the f\\w*(?: \\w+)? you want to public license"),
     ("zlib", "zlib", "zlib license"),
 )
 
 #: Wordings around a license name, in order of priority, and how sure a match makes.
 WORDINGS = (
-    ("spdx license identifier {spdx}", 1.0),
-    ("(?:is |are )?(?:dual )?(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?{name}", 0.95),
-    ("(?:license|licence) (?:is )?(?:the )?{name}", 0.85),
-    ("(?:subject to|governed by|covered by|see) (?:the )?(?:terms of )?(?:the )?{name}", 0.8),
+    ("(?:is |are )?(?:dual )?(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the |an? )?{name}", 0.95),
+    ("(?:license|licence) (?:is )?(?:the |an? )?{name}", 0.85),
+    ("(?:subject to|governed by|covered by|see) (?:the )?(?:terms of )?(?:the |an? )?{name}", 0.8),
     ("{name}", 0.6),
 )
 
 
 def rules() -> list[tuple[str, str, str, float]]:
     """(keyword, pattern, label, score) of every rule, in the order in which they apply."""
-    longest_first = sorted(NAMES, key=lambda n: -len(n[2]))
-    spdx = {label: label.replace("-", " ").replace(".", " ") for label, _, _ in NAMES}
-    return [
-        (keyword if "{name}" in wording else "spdx", f" {wording.format(name=name, spdx=spdx[label])}(?= )", label, score)
-        for (wording, score), (label, keyword, name) in product(WORDINGS, longest_first)
-    ]
+    identifiers = [("spdx", f"spdx license identifier {label.translate(SPACES)}", label, 1.0) for label in dict.fromkeys(n[0] for n in NAMES)]
+    names = [(keyword, wording.format(name=name), label, score) for (wording, score), (label, keyword, name) in product(WORDINGS, NAMES)]
+    return [(keyword, f" {pattern}(?= )", label, score) for keyword, pattern, label, score in identifiers + names]
 
 
 def detected(text: Column) -> Column:

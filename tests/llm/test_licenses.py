@@ -43,5 +43,71 @@ def test_longer_and_surer_wordings_win(spark):
     assert len(rules()) > 200
 
 
+NAMED = {
+    "0bsd": "0BSD",
+    "afl-3.0": "Academic Free License v3.0",
+    "agpl-3.0": "GNU Affero General Public License v3",
+    "apache-1.1": "Apache Software License, Version 1.1",
+    "apache-2.0": "Apache License 2.0",
+    "artistic-2.0": "Artistic License 2.0",
+    "bsd-2-clause": "BSD 2-Clause License",
+    "bsd-3-clause": "3-Clause BSD License",
+    "bsl-1.0": "Boost Software License 1.0",
+    "busl-1.1": "Business Source License 1.1",
+    "cc-by": "Creative Commons Attribution 4.0 International License",
+    "cc-by-nc": "Creative Commons Attribution-NonCommercial 4.0",
+    "cc-by-nc-nd": "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0",
+    "cc-by-nc-sa": "CC BY-NC-SA 4.0",
+    "cc-by-nd": "CC BY-ND",
+    "cc-by-sa": "http://creativecommons.org/licenses/by-sa/4.0",
+    "cc0-1.0": "CC0 1.0 Universal",
+    "cddl-1.0": "Common Development and Distribution License 1.0",
+    "cecill-2.1": "CeCILL 2.1",
+    "cpl-1.0": "Common Public License 1.0",
+    "epl-1.0": "Eclipse Public License v1.0",
+    "epl-2.0": "Eclipse Public License 2.0",
+    "eupl-1.2": "European Union Public Licence v1.2",
+    "gfdl-1.3": "GNU Free Documentation License 1.3",
+    "gpl-2.0": "GNU General Public License v2",
+    "gpl-3.0": "GNU General Public License, version 3",
+    "isc": "ISC License",
+    "lgpl-2.1": "GNU Lesser General Public License v2.1",
+    "lgpl-3.0": "GNU Lesser General Public License v3",
+    "llama": "Llama 2 Community License Agreement",
+    "mit": "Expat License",
+    "mpl-1.1": "Mozilla Public License 1.1",
+    "mpl-2.0": "Mozilla Public License 2.0",
+    "ms-pl": "Microsoft Public License",
+    "ncsa": "University of Illinois/NCSA Open Source License",
+    "odbl-1.0": "Open Data Commons Open Database License",
+    "ofl-1.1": "SIL Open Font License 1.1",
+    "openrail": "CreativeML OpenRAIL-M",
+    "osl-3.0": "Open Software License 3.0",
+    "postgresql": "PostgreSQL License",
+    "proprietary": "All rights reserved",
+    "psf-2.0": "Python Software Foundation License 2",
+    "public-domain": "Public Domain",
+    "sspl-1.0": "Server Side Public License",
+    "unlicense": "The Unlicense",
+    "upl-1.0": "Universal Permissive License 1.0",
+    "w3c": "W3C Software Notice and License",
+    "wtfpl": "Do What The F*ck You Want To Public License",
+    "zlib": "zlib License",
+}
+
+
+def more_labels(spark, texts):
+    """What the rules find in each text beyond the base phrases."""
+    got = license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()
+    return [set(r.labels.split(",")) - {"apache", "gpl", ""} for r in got]
+
+
+def test_every_label_is_found_by_name_and_by_identifier(spark):
+    assert set(NAMED) == {label for _, _, label, _ in rules()}
+    for form in ("Data in {1}.", "It is available under a {1}.", "SPDX-License-Identifier: {0}"):
+        found = more_labels(spark, [form.format(*pair) for pair in NAMED.items()])
+        assert dict(zip(NAMED, found)) == {label: {label} for label in NAMED}
+
+
 def test_no_documents(spark):
     assert license_scan(spark.createDataFrame([], "doc_id long, text string")).collect() == []
