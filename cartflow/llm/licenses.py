@@ -1,7 +1,7 @@
 """License detection by ordered signature rules, in DataFrame functions only.
 
 Texts are read as lower-case words, so punctuation and line breaks don't matter. A rule is a
-pattern for one wording of one license, gated by a plain keyword. Rules run in order of
+pattern for one wording around a license's name or one sentence of its text, gated by a keyword. Rules run in order of
 priority, surer wordings and more specific names first, and a match takes its words out of the
 text: a detection that lies inside an earlier one, or overlaps it, is suppressed.
 """
@@ -82,6 +82,84 @@ NAMES = (
     ("zlib", "zlib", "zlib license"),
 )
 
+GNU = "general public license as published by the free software foundation"
+GRANT = "permission is hereby granted free of charge to any person"
+BINARY = "redistribution and use in source and binary forms"
+GAP = 1200  # letters, fewer than there are from a BSD text to the next license below it
+
+#: License label, keyword and characteristic sentence of a license's own text or usual notice, with
+#: "..." for up to GAP letters. Where one sentence contains another, the longer one stands first.
+#: Some name another license that the text refers to, so that it isn't reported.
+SENTENCES = (
+    ("ofl-1.1", "hereby", f"{GRANT} obtaining a copy of the font software"),
+    ("ofl-1.1", "font", "the goals of the open font license ofl are to stimulate worldwide development"),
+    ("bsl-1.0", "hereby", f"{GRANT} or organization obtaining a copy of the software and accompanying documentation"),
+    ("upl-1.0", "hereby", f"{GRANT} obtaining a copy of this software associated documentation and or data"),
+    ("ncsa", "hereby", f"{GRANT} obtaining a copy of this software and associated documentation files the software to deal with the software"),
+    ("mit", "hereby", f"{GRANT} obtaining a copy of this software and associated documentation files"),
+    ("mit", "hereby", "permission is hereby granted free of charge"),
+    ("mit", "portions", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("apache-1.1", "redistribution", f"{BINARY} ... products derived from this software may not be called apache"),
+    ("bsd-4-clause", "redistribution", f"{BINARY} ... all advertising materials mentioning features or use of this software ... neither the name of"),
+    ("bsd-4-clause", "redistribution", f"{BINARY} ... all advertising materials mentioning features or use of this software"),
+    ("bsd-3-clause", "redistribution", f"{BINARY} ... neither the name of"),
+    ("bsd-3-clause", "redistribution", f"{BINARY} ... may not be used to endorse or promote products derived from this software"),
+    ("bsd-2-clause", "redistribution", BINARY),
+    ("isc", "granted", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice"),
+    ("isc", "granted", "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice"),
+    ("0bsd", "granted", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("postgresql", "granted", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("w3c", "granted", "permission to copy modify and distribute this work with or without modification for any purpose and without fee or royalty is hereby granted"),
+    ("w3c", "granted", "permission to copy modify and distribute this software and its documentation with or without modification for any purpose and without fee or royalty is hereby granted"),
+    ("zlib", "arising", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("zlib", "origin", "the origin of this software must not be misrepresented"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("unlicense", "anyone", "anyone is free to copy modify publish use compile sell or distribute this software"),
+    ("wtfpl", "fuck", "0 you just do what the fuck you want to"),
+    ("apache-2.0", "apache", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
+    ("apache-2.0", "contributor", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("apache-2.0", "contributor", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable except as stated in this section patent license"),
+    ("agpl-3.0", "affero", f"affero {GNU} either version 3"),
+    ("agpl-3.0", "affero", f"affero {GNU} version 3"),
+    ("agpl-3.0", "affero", "the gnu affero general public license is a free copyleft license for software and other kinds of works"),
+    ("agpl-3.0", "remotely", "your modified version must prominently offer all users interacting with it remotely through a computer network"),
+    ("lgpl-3.0", "lesser", f"lesser {GNU} either version 3"),
+    ("lgpl-3.0", "lesser", f"lesser {GNU} version 3"),
+    ("lgpl-3.0", "incorporates", "this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license"),
+    ("lgpl-2.1", "lesser", f"lesser {GNU} either version 2 1"),
+    ("lgpl-2.1", "lesser", f"lesser {GNU} version 2 1"),
+    ("lgpl-2.1", "lesser", "this license the lesser general public license applies to some specially designated software packages"),
+    ("lgpl-2.0", "library", f"library {GNU} either version 2"),
+    ("gpl-3.0", "general", f"{GNU} either version 3"),
+    ("gpl-3.0", "general", f"{GNU} version 3"),
+    ("gpl-3.0", "copyleft", "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("gpl-3.0", "affero", "a work licensed under version 3 of the gnu affero general public license into a single combined work"),
+    ("gpl-3.0", "affero", "use with the gnu affero general public license"),
+    ("gpl-3.0", "affero", "the special requirements of the gnu affero general public license section 13"),
+    ("gpl-2.0", "general", f"{GNU} either version 2"),
+    ("gpl-2.0", "general", f"{GNU} version 2"),
+    ("gpl-2.0", "guarantee", "the gnu general public license is intended to guarantee your freedom to share and change free software"),
+    ("gfdl-1.3", "documentation", "under the terms of the gnu free documentation license version 1 3 or any later version published by the free software foundation"),
+    ("gfdl-1.3", "manual", "the purpose of this license is to make a manual textbook or other functional and useful document free"),
+    ("mpl-2.0", "mozilla", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-2.0", "secondary", "secondary license means either the gnu general public license version 2 0 the gnu lesser general public license version 2 1 the gnu affero general public license version 3 0"),
+    ("mpl-1.1", "mozilla", "the contents of this file are subject to the mozilla public license version 1 1"),
+    ("epl-2.0", "eclipse", "made available under the terms of the eclipse public license 2 0"),
+    ("epl-1.0", "eclipse", "made available under the terms of the eclipse public license v1 0"),
+    ("cpl-1.0", "common", "the accompanying program is provided under the terms of this common public license"),
+    ("cddl-1.0", "common", "the contents of this file are subject to the terms of the common development and distribution license"),
+    ("artistic-2.0", "establishes", "this license establishes the terms under which a given free software package may be copied modified distributed and or redistributed"),
+    ("afl-3.0", "academic", "this academic free license the license applies to any original work of authorship"),
+    ("osl-3.0", "open", "this open software license the license applies to any original work of authorship"),
+    ("psf-2.0", "python", "this license agreement is between the python software foundation psf and the individual or organization"),
+    ("eupl-1.2", "european", "this european union public licence the eupl applies to the work"),
+    ("sspl-1.0", "service", "if you make the functionality of the program or a modified version available to third parties as a service"),
+    ("busl-1.1", "licensor", "the licensor hereby grants you the right to copy modify create derivative works redistribute and make non production use of the licensed work"),
+    ("cc0-1.0", "waives", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders"),
+    ("odbl-1.0", "database", "the open database license odbl is a license agreement intended to allow users to freely share modify and use this database"),
+    ("llama", "llama", "by clicking i accept below or by using or distributing any portion or element of the llama materials"),
+)
+
 #: Wordings around a license name, in order of priority, and how sure a match makes.
 WORDINGS = (
     ("(?:is |are )?(?:dual )?(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the |an? )?{name}", 0.95),
@@ -91,11 +169,17 @@ WORDINGS = (
 )
 
 
+#: Every text that a rule matches contains one of these.
+NAME_HINTS = ("licen", "spdx", "creative", "cc", "rights", "public", "bsd", "cecill", "rail")
+HINTS = (*NAME_HINTS, *sorted({keyword for _, keyword, sentence in SENTENCES if not any(h in sentence for h in NAME_HINTS)}))
+
+
 def rules() -> list[tuple[str, str, str, float]]:
     """(keyword, pattern, label, score) of every rule, in the order in which they apply."""
-    identifiers = [("spdx", f"spdx license identifier {label.translate(SPACES)}", label, 1.0) for label in dict.fromkeys(n[0] for n in NAMES)]
+    identifiers = [("spdx", f"spdx license identifier {label.translate(SPACES)}", label, 1.0) for label in dict.fromkeys(n[0] for n in (*NAMES, *SENTENCES))]
     names = [(keyword, wording.format(name=name), label, score) for (wording, score), (label, keyword, name) in product(WORDINGS, NAMES)]
-    return [(keyword, f" {pattern}(?= )", label, score) for keyword, pattern, label, score in identifiers + names]
+    texts = [(keyword, "(?:all rights reserved )?" + sentence.replace(" ...", f"[^|]{{0,{GAP}}}?"), label, 0.95) for label, keyword, sentence in SENTENCES]
+    return [(keyword, f" {pattern}(?= )", label, score) for keyword, pattern, label, score in identifiers + texts + names]
 
 
 def detected(text: Column) -> Column:
@@ -141,9 +225,8 @@ def license_scan(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     lower = F.lower(text)
-    hints = ("licen", "spdx", "cc0", "creative", "cc", "rights", "public", "bsd", "cecill", "rail")
     hinted = F.lit(False)
-    for hint in hints:
+    for hint in HINTS:
         hinted = hinted | F.contains(lower, F.lit(hint))
     words = docs.select("doc_id", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"), hinted.alias("hinted"))
     joined = F.translate(F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")), UPPER, LOWER)

@@ -3,7 +3,7 @@
 import random
 import re
 
-from cartflow.llm.licenses import license_scan, rules
+from cartflow.llm.licenses import SENTENCES, license_scan, rules
 
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 
@@ -103,11 +103,26 @@ def more_labels(spark, texts):
 
 
 def test_every_label_is_found_by_name_and_by_identifier(spark):
-    assert set(NAMED) == {label for _, _, label, _ in rules()}
+    assert set(NAMED) | {label for label, _, _ in SENTENCES} == {label for _, _, label, _ in rules()}
     for form in ("Data in {1}.", "It is available under a {1}.", "SPDX-License-Identifier: {0}"):
         found = more_labels(spark, [form.format(*pair) for pair in NAMED.items()])
         assert dict(zip(NAMED, found)) == {label: {label} for label in NAMED}
 
 
+def test_license_texts_are_found_without_their_title(spark):
+    conditions = "with or without modification, are permitted provided that the following conditions are met:\n"
+    bsd = f"Copyright (c) 2020, Ann Lee. All rights reserved.\n\nRedistribution and use in source and binary forms, {conditions}"
+    texts = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software": "mit",
+        bsd: "bsd-2-clause",
+        f"{bsd} 3. Neither the name of the holder nor the names of its contributors may be used": "bsd-3-clause",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"
+        " is hereby granted, provided that the above copyright notice appears in all copies.": "isc",
+    }
+    assert more_labels(spark, texts) == [{label} for label in texts.values()]
+    assert all(keyword in sentence for _, keyword, sentence in SENTENCES)
+    assert more_labels(spark, [s.replace("...", "and so on") for _, _, s in SENTENCES]) == [{label} for label, _, _ in SENTENCES]
+
+
 def test_no_documents(spark):
     assert license_scan(spark.createDataFrame([], "doc_id long, text string")).collect() == []
