@@ -1,13 +1,16 @@
 """Balanced sharding of linked documents by label propagation, in DataFrame functions only.
 
-Documents start evenly dealt. In every pass a document asks to move to the shard that holds
-most of its neighbours. For each pair of shards as many moves are granted one way as the
+Documents start evenly dealt. Those that others follow aim at a shard with room for all their
+followers, their own one if it can be, and followers take over that aim. In every pass a document asks to move to the shard that holds
+most of its neighbours or that they aim at. For each pair of shards as many moves are granted one way as the
 other; where more want to come than to go, documents without neighbours make room. So every
 pass keeps each shard's count, while fewer links are cut.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,26 +26,69 @@ def copy_links(docs: DataFrame, group: str, most: int) -> DataFrame:
     about equal size with a first document each.
     """
     sizes = docs.groupBy(group).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("copies") / most)).alias("part")
-    copies = docs.join(sizes, group).select("doc_id", group, part)
+    part = F.pmod("copy", F.ceil(F.col("copies") / most)).alias("part")
+    copies = numbered(docs.join(sizes, group).select("doc_id", group, "copies"), [group], "doc_id", "copy").select("doc_id", group, part)
     first = copies.groupBy(group, "part").agg(F.min("doc_id").alias("neighbour"))
     return copies.join(first, [group, "part"]).where("doc_id != neighbour").select("doc_id", "neighbour")
 
 
+def aim_plan(groups: dict[tuple[int, int], int], room: dict[int, int]) -> list[tuple[int, int, int, int]]:
+    """Steps (shard, size, first, goal): the groups of this size in this shard, numbered from
+    ``first`` up to the next step's, aim at ``goal``.
+
+    ``groups`` counts them by (shard, size). The largest choose first. A group stays if its shard
+    has room for it, and else goes where most room is left.
+    """
+    room, plan = dict(room), []
+    by_size = defaultdict(list)
+    for (shard, size), n in sorted(groups.items()):
+        by_size[size].append((shard, n))
+    for size in sorted(by_size, reverse=True):
+        moving = []
+        for shard, n in by_size[size]:
+            stay = min(n, max(0, room[shard] // size))
+            room[shard] -= stay * size
+            plan += [(shard, size, 0, shard)] if stay else []
+            moving.append((shard, stay, n))
+        for shard, first, n in moving:
+            while first < n:
+                goal = max(room, key=room.__getitem__)
+                taken = min(n - first, max(1, room[goal] // size))
+                room[goal] -= taken * size
+                plan.append((shard, size, first, goal))
+                first += taken
+    return plan
+
+
+def aims(now: DataFrame, links: DataFrame) -> DataFrame:
+    """(doc_id, goal) of every document that others follow and that follows none itself."""
+    leaders = links.groupBy(F.col("neighbour").alias("doc_id")).agg((F.count(F.lit(1)) + 1).alias("size"))
+    leaders = stored(leaders.join(links, "doc_id", "left_anti").join(now, "doc_id"))
+    groups = {(r.shard, r.size): r.n for r in leaders.groupBy("shard", "size").agg(F.count(F.lit(1)).alias("n")).collect()}
+    room = {r.shard: r.n for r in now.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()}
+    plan = now.sparkSession.createDataFrame(aim_plan(groups, room), "shard int, size long, first long, goal int")
+    steps = plan.groupBy("shard", "size").agg(F.array_sort(F.collect_list(F.struct("first", "goal"))).alias("steps"))
+    turns = numbered(leaders, ["shard", "size"], "doc_id", "turn").join(steps, ["shard", "size"])
+    reached = F.filter("steps", lambda s: s["first"] <= F.col("turn"))
+    return turns.select("doc_id", F.element_at(reached, -1)["goal"].alias("goal"))
+
+
 def balanced_shards(docs: DataFrame, links: DataFrame, shards: int, passes: int = PASSES) -> DataFrame:
     """(doc_id, shard): shards from 0 on whose numbers of documents differ by one at most.
 
     ``links`` has (doc_id, neighbour); a document follows the neighbours listed for it, and one
-    that only others list stays where it is. Doc_ids are distinct and not null.
+    that only others list moves if its shard has no room for them. Doc_ids are distinct and not null.
     """
     links = stored(links)
     placed = numbered(docs.select("doc_id"), [], "doc_id", "place")
     now = stored(placed.select("doc_id", F.pmod("place", F.lit(shards)).cast("int").alias("shard")))
     busy = links.select("doc_id").union(links.select("neighbour")).distinct()
+    led = stored(aims(now, links))
     for _ in range(passes):
-        votes = links.join(now.toDF("neighbour", "goal"), "neighbour").groupBy("doc_id", "goal").count()
+        labels = now.join(led, "doc_id", "left").select(F.col("doc_id").alias("neighbour"), F.coalesce("goal", "shard").alias("goal"))
+        votes = links.join(labels, "neighbour").groupBy("doc_id", "goal").count()
         goals = votes.groupBy("doc_id").agg(F.max(F.struct("count", (-F.col("goal")).alias("goal"))).alias("best"))
-        goals = goals.select("doc_id", (-F.col("best.goal")).alias("goal"))
+        goals = goals.select("doc_id", (-F.col("best.goal")).alias("goal")).union(led)
         asked = stored(now.join(goals, "doc_id").where("shard != goal"))
         flows = asked.groupBy("shard", "goal").agg(F.count(F.lit(1)).alias("wanted"))
         if not flows.head(1):

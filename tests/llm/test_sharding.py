@@ -33,6 +33,17 @@ def test_even_counts_and_copies_together(spark, hot):
     assert split <= (8 if hot else 2)
 
 
+def test_a_text_on_a_third_of_all_rows_fills_few_shards(spark):
+    texts = ["hot"] * 1000 + [f"copy {i % 100}" for i in range(300)] + [f"text {i}" for i in range(1700)]
+    random.Random(3).shuffle(texts)
+    got = shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 20).collect()
+    homes = defaultdict(Counter)
+    for r in got:
+        homes[texts[r.doc_id]][r.shard] += 1
+    assert set(Counter(r.shard for r in got).values()) == {150}
+    assert len(homes["hot"]) == 7 and all(len(homes[f"copy {i}"]) == 1 for i in range(100)), (homes["hot"], sum(len(h) > 1 for h in homes.values()))
+
+
 def test_followers_of_many_neighbours_join_most_of_them(spark):
     docs = spark.range(40).toDF("doc_id")
     links = [(i, j) for i in range(20, 24) for j in (0, 1, 2)]
