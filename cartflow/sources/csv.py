@@ -24,6 +24,9 @@ CSV_FILES = {
     "departments": "departments.csv",
 }
 
+# Tables with names, which may hold line breaks. Spark can't split their files over tasks.
+NAMED_TABLES = {"products", "aisles", "departments"}
+
 MISSING_TEXT = ["", "NA", "NaN", "nan", "null"]
 
 
@@ -46,13 +49,14 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one headed CSV file (or folder of parts) into the declared schema of ``name``.
 
     Declared columns missing from the file become null columns; extra columns pass through.
+    Files of orders and order lines must hold one row per line of text.
     """
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)  # quoted texts may hold line breaks
+        .option("multiLine", name in NAMED_TABLES)
         .option("nullValue", "\0")  # only an unquoted empty field is null; "" is an empty text
         .option("inferSchema", False)
         .csv(path)

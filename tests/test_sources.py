@@ -58,3 +58,16 @@ def test_csv_keeps_large_ids_line_breaks_and_decimals(spark, tmp_path):
     assert sorted((r.product_id, r.product_name, r.aisle_id, r.department_id) for r in got) == sorted(rows)
     (tmp_path / "q.csv").write_text("product_id,product_name,aisle_id\n9007199254740993.0,y,NaN\n")
     assert read_csv_table(spark, str(tmp_path / "q.csv"), "products").first()[:3] == (2**53 + 1, "y", None)
+
+
+def test_one_large_file_of_order_lines_is_read_in_several_tasks(spark, tmp_path):
+    path = tmp_path / "order_products__prior.csv"
+    path.write_text("order_id,product_id,add_to_cart_order,reordered\n" + "".join(f"{i},7,1,0\n" for i in range(20000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        lines = read_csv_table(spark, str(path), "prior_lines")
+        assert lines.rdd.getNumPartitions() > 1
+        assert sorted(r.order_id for r in lines.collect()) == list(range(20000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
