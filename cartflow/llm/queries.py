@@ -11,12 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.llm import bpe, licenses, packing, pii, search, sharding, simhash, substring, toxicity, vectors
+from cartflow.llm import audit, bpe, licenses, packing, pii, search, sharding, simhash, substring, toxicity, urls, vectors
 from cartflow.llm.common import finite_vector
 
 SHARDS = 40
 NEIGHBOURS = 5
 QUERY_EVERY = 50
+#: (host, path, verdict) of the rules for web pages.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -105,3 +113,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = toxicity.train(docs, read(spark, data_dir, "labels"))
     scored = docs.select("doc_id", toxicity.toxicity("text", chain).alias("scores")).select("doc_id", "scores.*")
     return scored.withColumn("rejected", F.col("toxic") >= toxicity.THRESHOLD)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes, in every order, for each language."""
+    return audit.audit(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every web page by its URL."""
+    pages = read(spark, data_dir, "pages")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urls.judge(pages, rules, urls.listed_domains(pages))
