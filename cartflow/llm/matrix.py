@@ -25,8 +25,8 @@ from pyspark.sql import types as T
 from cartflow.llm.common import by_bytes
 from cartflow.session import new_work_dir
 
-SHARD_BYTES = 32 << 20
-DICTIONARY_BUCKETS = 4096
+SHARD_BYTES = 16 << 20
+NUMBERED_AT_ONCE = 1 << 20
 
 
 class TermMatrix(NamedTuple):
@@ -56,11 +56,53 @@ def one_list(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
+def number_words(counted: DataFrame) -> DataFrame:
+    """The different words of all shards, numbered from 0 in each partition (``part``).
+
+    Rows without a shard hold ``words`` in order, the number of the first being ``first``. The
+    others tell a shard that its words at ``places`` have the numbers ``ranks``.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, seen, last, waiting = TaskContext.get().partitionId(), 0, None, []
+
+        def for_shards() -> pa.RecordBatch:
+            shard, place, rank = map(np.concatenate, zip(*waiting))
+            order = np.argsort(shard, kind="stable")
+            heads = np.flatnonzero(np.diff(shard[order], prepend=-1))
+            offsets = pa.array(np.append(heads, len(order)).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(x[order].astype(np.int32))) for x in (place, rank)]
+            n = len(heads)
+            return pa.record_batch([pa.array(np.full(n, part)), pa.array(shard[order][heads]), *lists, pa.nulls(n, pa.int64()), pa.nulls(n, pa.list_(pa.string()))], names)
+
+        for batch in batches:
+            words = batch.column("word")
+            new = np.ones(len(words), bool)
+            new[1:] = pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
+            new[:1] = [w.as_py() != last for w in words[:1]]
+            waiting.append((batch.column("shard").to_numpy(), batch.column("place").to_numpy(), seen - 1 + np.cumsum(new)))
+            found = words.filter(pa.array(new))
+            yield pa.record_batch([pa.array([part]), *(pa.nulls(1, t) for t in (pa.int64(), *[pa.list_(pa.int32())] * 2)), pa.array([seen]), one_list(found)], names)
+            seen += len(found)
+            last = words[-1].as_py() if len(words) else last
+            if sum(len(w[0]) for w in waiting) >= NUMBERED_AT_ONCE:
+                yield for_shards()
+                waiting = []
+        if waiting:
+            yield for_shards()
+
+    names = ["part", "shard", "places", "ranks", "first", "words"]
+    words = counted.select("shard", F.posexplode("words").alias("place", "word"))
+    ordered = words.repartition("word").sortWithinPartitions("word")
+    return ordered.mapInArrow(run, "part long, shard long, places array<int>, ranks array<int>, first long, words array<string>")
+
+
 def term_matrix(docs: DataFrame, text: str = "text") -> TermMatrix:
     """The word counts of ``docs``; all its other columns stay with their row.
 
     A null or empty text is a row without words. Repeated rows stay apart. An empty table has
-    no shards and no words. The matrix is stored under the session's checkpoint folder.
+    no shards and no words. What shards and words are made from is stored under the session's
+    checkpoint folder.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "term-matrix")
     others = [c for c in docs.columns if c != text]
@@ -77,36 +119,34 @@ def term_matrix(docs: DataFrame, text: str = "text") -> TermMatrix:
 
     fields = [("rows", row_type), ("sizes", T.IntegerType()), ("terms", T.IntegerType()), ("counts", T.IntegerType()), ("words", T.StringType())]
     schema = T.StructType([T.StructField("shard", T.LongType()), *(T.StructField(n, T.ArrayType(t)) for n, t in fields)])
-    docs.select(*others, F.col(text).cast("string").alias(text)).mapInArrow(count, schema).write.parquet(f"{folder}/counted")
+    docs.select(*others, F.col(text).cast("string").alias(text)).mapInArrow(count, schema).write.option("compression", "zstd").parquet(f"{folder}/counted")
     counted = spark.read.parquet(f"{folder}/counted")
 
-    # Words are ranked inside hash buckets; the buckets' sizes, a table of fixed length, do the rest.
-    words = counted.select("shard", F.posexplode("words").alias("place", "word"))
-    words = words.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(DICTIONARY_BUCKETS)).cast("int"))
-    rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("word")) - 1
-    words.withColumn("rank", rank).write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = words.groupBy("bucket").agg((F.max("rank") + 1).cast("long").alias("n"))
-    starts = sizes.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    words = words.join(F.broadcast(starts), "bucket").withColumn("term", F.col("start") + F.col("rank"))
+    number_words(counted).write.option("compression", "zstd").parquet(f"{folder}/numbers")
+    numbers = spark.read.parquet(f"{folder}/numbers")
+    # One row for each partition that numbered words.
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = numbers.where("shard is null").groupBy("part").agg(F.sum(F.size("words")).alias("n"))
+    starts = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    numbers = numbers.join(F.broadcast(starts), "part")
 
     def renumber(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
-                known, terms = row.column("known").flatten(), row.column("terms").flatten().to_numpy()
-                numbers = np.zeros(len(known), np.int64)
-                numbers[known.field("place").to_numpy()] = known.field("term").to_numpy()
+                terms = row.column("terms").flatten().to_numpy()
+                term_of = np.zeros(int(terms.max(initial=-1)) + 1, np.int64)
+                for known in row.column("known").flatten():
+                    term_of[known["places"].values.to_numpy()] = known["start"].as_py() + known["ranks"].values.to_numpy()
                 columns = [row.column(c) for c in ("shard", "rows", "sizes")]
-                yield pa.record_batch([*columns, one_list(pa.array(numbers[terms])), row.column("counts")], ["shard", "rows", "sizes", "terms", "counts"])
+                yield pa.record_batch([*columns, one_list(pa.array(term_of[terms])), row.column("counts")], ["shard", "rows", "sizes", "terms", "counts"])
 
-    known = words.groupBy("shard").agg(F.collect_list(F.struct("place", "term")).alias("known"))
-    no_words = F.array().cast("array<struct<place:int,term:bigint>>")
+    known = numbers.where("shard is not null").groupBy("shard").agg(F.collect_list(F.struct("start", "places", "ranks")).alias("known"))
+    no_words = F.array().cast(known.schema["known"].dataType)
     joined = counted.drop("words").join(known, "shard", "left").withColumn("known", F.coalesce("known", no_words))
     final = T.StructType([*schema.fields[:3], T.StructField("terms", T.ArrayType(T.LongType())), schema["counts"]])
-    joined.mapInArrow(renumber, final).write.parquet(f"{folder}/matrix")
-    return TermMatrix(spark.read.parquet(f"{folder}/matrix"), words.select("word", "term").distinct())
+    words = numbers.where("shard is null").select(F.posexplode("words").alias("place", "word"), (F.col("start") + F.col("first")).alias("at"))
+    return TermMatrix(joined.mapInArrow(renumber, final), words.select("word", (F.col("at") + F.col("place")).alias("term")))
 
 
 def row_totals(matrix: TermMatrix) -> DataFrame:
