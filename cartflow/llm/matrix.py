@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from cartflow.llm.common import by_bytes
 from cartflow.session import new_work_dir
 
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 NUMBERED_AT_ONCE = 1 << 20
 
 
