@@ -7,7 +7,8 @@ An :class:`Experiment` keeps everything under one run folder on shared storage:
 
 Before running a stage it reads ``progress``; a finished stage is reused, not repeated.
 Restarting a stopped run with the same folder therefore continues from its last saved
-state, and every model of a run shares the same stored split.
+state, and every model of a run shares the same stored split. Boosted trees also store their
+rounds under ``fits/``, so that a stop during the fit costs a few rounds only.
 """
 
 from __future__ import annotations
@@ -98,7 +99,8 @@ class Experiment:
     def model(self, kind: str) -> PipelineModel:
         def build(p: str) -> None:
             overrides = self.model_overrides.get(kind, {})
-            models.fit(kind, self.train_rows(), **overrides).write().overwrite().save(p)
+            progress = self.path(f"fits/{kind}")
+            models.fit(kind, self.train_rows(), progress_dir=progress, **overrides).write().overwrite().save(p)
 
         return PipelineModel.load(self.stage(f"models/{kind}", build))
 
