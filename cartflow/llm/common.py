@@ -14,6 +14,7 @@ from cartflow.session import checkpoint_root
 
 NUMBERING_BUCKETS = 1024
 BATCH_ROWS = 256
+HUBS = 500
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -103,6 +104,19 @@ def local_roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return root
 
 
+def beside_least(pairs: DataFrame, rows: int) -> DataFrame:
+    """``pairs`` (u, v) with ``m``, the smallest v of their u.
+
+    A u with over ``1 / HUBS`` of about ``rows`` pairs gets its m by broadcast, so its pairs stay
+    spread over all tasks; few can be that large.
+    """
+    least = pairs.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+    hub = F.col("n") * HUBS > rows
+    marked = pairs.join(F.broadcast(least.where(hub).select("u", F.col("m").alias("hub_m"))), "u", "left")
+    others = marked.where("hub_m is null").join(least.where(~hub).select("u", "m"), "u")
+    return marked.where("hub_m is not null").select("u", "v", F.col("hub_m").alias("m")).union(others.select("u", "v", "m"))
+
+
 def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Connected components of an edge table as (node, component), component being the
     smallest node; a component's smallest node has no row of its own.
@@ -119,11 +133,10 @@ def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     seen = mark(now)
     while seen[0]:
         both = now.union(now.select("component", "node")).toDF("u", "v")
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        raised = both.where("v > u").join(least, "u").select(F.col("v").alias("node"), F.col("m").alias("component"))
-        least = raised.groupBy("node").agg(F.min("component").alias("m"))
-        lowered = raised.join(least, "node").where("component != m").select("component", "m")
-        now = stored(least.union(lowered).toDF("node", "component").distinct())
+        told = beside_least(both, 2 * seen[0]).where("v > u").select(F.col("v").alias("u"), F.least("m", "u").alias("v"))
+        told = beside_least(stored(told.distinct()), seen[0])
+        passed_on = told.where("v != m").select("v", "m")
+        now = stored(told.select("u", "m").union(passed_on).toDF("node", "component").distinct())
         found = mark(now)
         if found == seen:
             break

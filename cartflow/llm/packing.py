@@ -30,6 +30,8 @@ from cartflow.llm.common import numbered, slices, stored
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
+SPACE = "\u0120"  # how byte-level vocabularies write a leading space
+JOINED_WORDS = 256
 NUMBERS = 1 << 48  # more than there are pieces of one length
 
 
@@ -43,15 +45,33 @@ class WordTokenizer(WordEncoder):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.starts_word[[i for token, i in vocabulary.items() if token[0] == SPACE]] = True
         super().__init__()
 
     def encode_words(self, words: list[str]) -> list[bytes]:
-        out = []
-        for start in range(0, len(words), 1024):
-            found = self.tokenizer.encode_batch_fast(words[start : start + 1024], add_special_tokens=False)
-            out += [array("I", e.ids).tobytes() for e in found]
+        """Words that begin with one space are encoded many at a time, since no token reaches over
+        a space; the ids are cut again where a token begins with one."""
+        plain = [i for i, w in enumerate(words) if w.rfind(" ") == 0 and len(w) > 1 and not w[1].isspace()]
+        out = [b""] * len(words)
+        for start in range(0, len(plain), JOINED_WORDS):
+            part = plain[start : start + JOINED_WORDS]
+            ids = np.array(self.encode_all(["".join(map(words.__getitem__, part))])[0], "<u4")
+            cuts = (4 * np.flatnonzero(self.starts_word[ids])).tolist()
+            raw = ids.tobytes()
+            for i, a, b in zip(part, cuts, [*cuts[1:], len(raw)]):
+                out[i] = raw[a:b]
+        others = sorted(set(range(len(words))).difference(plain))
+        for start in range(0, len(others), 1024):
+            part = others[start : start + 1024]
+            for i, ids in zip(part, self.encode_all([words[i] for i in part])):
+                out[i] = array("I", ids).tobytes()
         return out
 
+    def encode_all(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
 
 @lru_cache(1)
 def tokenizer(path: str) -> WordTokenizer:

@@ -37,8 +37,13 @@ def vocabulary_file(name: str) -> str:
 
 
 def pseudonym_key() -> str:
-    """The secret key of pseudonyms, from the environment variable PSEUDONYM_KEY."""
-    return os.environ.get("PSEUDONYM_KEY", "cartflow")
+    """The secret key of pseudonyms, from the environment variable PSEUDONYM_KEY.
+
+    There is no default: whoever knows the key can tell what a pseudonym stands for.
+    """
+    if not (key := os.environ.get("PSEUDONYM_KEY")):
+        raise RuntimeError("set the environment variable PSEUDONYM_KEY to a secret of your own")
+    return key
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
