@@ -29,10 +29,13 @@ KINDS = {
     "card": r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\3[0-9]{4}\3[0-9]{4})(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])",
     "identity": r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])",
+    "short card": r"(?<![0-9A-Za-z])[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}(?![0-9A-Za-z])",
+    "local phone": r"(?<![0-9A-Za-z+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z]|[.-][0-9])",
+    "access key": r"(?<![0-9A-Za-z])(?:AKIA|ASIA)[0-9A-Z]{16}(?![0-9A-Za-z])",
 }
 ANY_KIND = "|".join(KINDS.values())
 #: Holds for every text with a value of some kind, and is quick to rule out.
-HINT = r"@|[0-9][0-9./() -]{5}|[0-9a-fA-F]{32}"
+HINT = r"@|[0-9][0-9./() -]{5}|[0-9a-fA-F]{32}|A[KS]IA[0-9A-Z]{16}"
 
 CYCLE_DAYS = 146_097
 CYCLE_START = "1800-01-01"
@@ -168,7 +171,8 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(is_kind("secret"), permuted_text(value, key, hexadecimal=True))
         .when(is_kind("address"), address(value, key))
         .when(is_kind("date"), date(value, key))
-        .when(is_kind("card"), card(value, key))
+        .when(is_kind("card") | is_kind("short card"), card(value, key))
+        .when(is_kind("access key"), kept_start(value, "^A[KS]IA", key))
         .otherwise(permuted_text(value, key))
     )
 

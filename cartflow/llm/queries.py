@@ -7,6 +7,8 @@ piece: digests and counts instead of the long values the operators produce.
 from __future__ import annotations
 
 import os
+from functools import cache
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,14 +38,14 @@ def vocabulary_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@cache
 def pseudonym_key() -> str:
     """The secret key of pseudonyms, from the environment variable PSEUDONYM_KEY.
 
-    There is no default: whoever knows the key can tell what a pseudonym stands for.
+    Without one, a random key is drawn for this process and forgotten with it: its pseudonyms
+    can't be traced back, nor linked to those of another run.
     """
-    if not (key := os.environ.get("PSEUDONYM_KEY")):
-        raise RuntimeError("set the environment variable PSEUDONYM_KEY to a secret of your own")
-    return key
+    return os.environ.get("PSEUDONYM_KEY") or token_hex(32)
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +115,7 @@ def text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability of each toxicity category for every document, and whether it is rejected."""
+    """Probability of each label of the chain for every document, and whether it is rejected."""
     docs = read(spark, data_dir, "documents")
     chain = toxicity.train(docs, read(spark, data_dir, "labels"))
     scored = docs.select("doc_id", toxicity.toxicity("text", chain).alias("scores")).select("doc_id", "scores.*")

@@ -1,15 +1,15 @@
 """Removal of long word sequences that repeat across documents.
 
 A window is 13 consecutive words. A word goes if it lies in a window whose words also start
-in a document with a smaller doc_id. The search follows a de Bruijn graph of the corpus:
-
-1. Edges are short word k-mers. Each window is represented by the one of its k-mers that
-   hashes lowest, so only about a fifth of all k-mers are compared, yet equal windows always
-   bring the same edge.
-2. Edges that occur in several documents are joined back to their documents, where
-   neighbouring ones compact into repeated paths. All other text is ruled out.
-3. Windows on these paths look up their source, the first place with the same hash, and
-   count only if a second hash taken at the source's coordinates agrees as well.
+in a document with a smaller doc_id. Windows are compared by hashes, after a filter by short word
+sequences:
+
+1. Each window is represented by the one of its 5-word sequences that hashes lowest. Only about
+   a fifth of all sequences are chosen, yet equal windows always choose the same one.
+2. Chosen sequences that occur in several documents are joined back to their documents. Windows
+   without one can't repeat and are ruled out.
+3. The windows left look up their source, the first place with the same hash, and count only if
+   a second hash taken at the source's coordinates agrees as well.
 
 Each batch settles its own repeats before the shuffle, and neighbouring windows it has settled
 travel as one run. So a passage that a third of all documents share sends its windows once for

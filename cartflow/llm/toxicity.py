@@ -5,10 +5,9 @@ holds and the probabilities of the categories before it. To train a later model,
 probabilities come from earlier models that did not see the row (out of fold), so they look
 as they will on new texts.
 
-Labels name toxic documents as a whole. The two narrower categories of the chain are drawn
-from them with short word lists: a toxic document with a name-calling word is an insult, one
-with a belittling word is contempt. The last model learns the label itself, from all words,
-and alone decides.
+The categories are columns of the labels: first whether a document is of poor quality, then
+whether it is toxic, which alone decides. A document may lack some of its labels; each model
+learns from those that have its own.
 """
 
 from __future__ import annotations
@@ -25,14 +24,14 @@ from pyspark.sql import functions as F
 
 from cartflow.llm.common import slices, utf8
 
-INSULT_WORDS = ("bastard", "clown", "fool", "idiot", "jerk", "loser", "moron", "scum")
-CONTEMPT_WORDS = ("disgusting", "dumb", "pathetic", "stupid", "trash", "ugly", "useless", "worthless")
-CATEGORIES = ("insult", "contempt", "toxic")
+#: Each category and the condition on the labels that it predicts, in the order of the chain.
+LABELS = {"poor": "quality = 0", "toxic": "toxic = 1"}
+CATEGORIES = tuple(LABELS)
 
 TRAINING_ROWS = 20_000
-TELLING_WORDS = 200
+TELLING_WORDS = 200  # for each category
 LEAST_DOCUMENTS = 4
-LEAST_SURPLUS = 3.0  # toxic documents with a word beyond the expected number, in standard deviations
+LEAST_SURPLUS = 3.0  # a category's documents with a word beyond the expected number, in standard deviations
 FOLDS = 3
 PENALTY = 1.0
 THRESHOLD = 0.5
@@ -89,14 +88,16 @@ class Chain:
 
 
 def fit_chain(words: list[bytes], x: np.ndarray, labels: np.ndarray) -> Chain:
-    """The chain for features ``x`` and one column of labels for each category."""
+    """The chain for features ``x`` and one column of labels for each category, NaN if unknown."""
     fold = np.arange(len(x)) % FOLDS
     models = []
     for column in labels.T.astype(float):
-        models.append(logistic(x, column))
+        known = ~np.isnan(column)
+        models.append(logistic(x[known], column[known]))
         unseen = np.zeros(len(x))
         for k in range(FOLDS):
-            unseen[fold == k] = probability(x[fold == k], logistic(x[fold != k], column[fold != k]))
+            seen = known & (fold != k)
+            unseen[fold == k] = probability(x[fold == k], logistic(x[seen], column[seen]))
         x = np.hstack([x, unseen[:, None]])
     return Chain(words, models)
 
@@ -104,47 +105,56 @@ def fit_chain(words: list[bytes], x: np.ndarray, labels: np.ndarray) -> Chain:
 def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> Chain:
     """A chain fitted to labelled documents.
 
-    ``labels`` has (doc_id, toxic). At most ``training_rows`` labels are used, those whose
-    doc_id hashes lowest, so they are spread over all documents; the same text counts once.
-    Rows with nulls are left out. Without both toxic and clean rows the chain has no models.
+    ``labels`` has doc_id, toxic and quality; without the latter column, or with nulls in it, the
+    first category just has fewer rows to learn from. At most ``training_rows`` labels are used,
+    those whose doc_id hashes lowest, so they are spread over all documents; the same text counts
+    once. Rows without a doc_id, a text or the toxic label are left out. Without both toxic and
+    clean rows the chain has no models.
     """
-    rated = labels.where("doc_id is not null and toxic is not null").select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
-    sample = rated.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(training_rows)
+    if "quality" not in labels.columns:
+        labels = labels.withColumn("quality", F.lit(None).cast("int"))
+    marks = F.array(*(F.expr(f"cast({condition} as int)") for condition in LABELS.values()))
+    rated = labels.where("doc_id is not null and toxic is not null").select(F.col("doc_id").cast("long"), marks.alias("marks"))
+    sample = rated.orderBy(F.xxhash64("doc_id"), "doc_id", "marks").limit(training_rows)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text is not null")
     # The sample's size is bounded by training_rows.
-    rows = texts.join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", "text")
+    rows = texts.join(F.broadcast(sample), "doc_id").select("doc_id", "marks", "text")
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2000):
-            found: tuple[Counter, Counter] = Counter(), Counter()
-            for toxic, text in zip(batch.column(1).to_pylist(), utf8(batch.column(2))):
-                found[toxic != 0].update(word_set(text))
-            words = list(found[0].keys() | found[1].keys())
-            columns = [pa.array(words, pa.binary()), *(pa.array([found[i][w] for w in words], pa.int64()) for i in (1, 0))]
-            yield pa.record_batch(columns, ["word", "toxic", "clean"])
-
-    words = rows.mapInArrow(counted, "word binary, toxic long, clean long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    share = sample.agg(F.avg((F.col("toxic") != 0).cast("int"))).first()[0] or 0.0
-    expected = share * (F.col("toxic") + F.col("clean"))
-    surplus = (F.col("toxic") - expected) / F.sqrt(expected)
-    telling = words.where((F.col("toxic") >= LEAST_DOCUMENTS) & (surplus > LEAST_SURPLUS))
-    chain = Chain([bytes(r.word) for r in telling.orderBy(surplus.desc(), "word").limit(TELLING_WORDS).collect()])
-    seeds = [{w.encode() for w in words} for words in (INSULT_WORDS, CONTEMPT_WORDS)]
+            found: Counter = Counter()
+            for marks, text in zip(batch.column(1).to_pylist(), utf8(batch.column(2))):
+                words = word_set(text)
+                for category, mark in zip(CATEGORIES, marks):
+                    if mark is not None:
+                        found.update((category, mark, word) for word in words)
+            keys = list(found)
+            columns = [pa.array([k[i] for k in keys], t) for i, t in enumerate((pa.string(), pa.int32(), pa.binary()))]
+            yield pa.record_batch([*columns, pa.array([found[k] for k in keys], pa.int64())], ["category", "mark", "word", "n"])
+
+    words = rows.mapInArrow(counted, "category string, mark int, word binary, n long")
+    words = words.groupBy("category", "word").agg(F.sum(F.expr("if(mark = 1, n, 0)")).alias("marked"), F.sum("n").alias("n"))
+    shares = sample.agg(*(F.avg(F.col("marks")[i]).alias(c) for i, c in enumerate(CATEGORIES))).first()
+    telling: dict[bytes, None] = {}
+    for category in reversed(CATEGORIES):
+        expected = (shares[category] or 0.0) * F.col("n")
+        surplus = F.try_divide(F.col("marked") - expected, F.sqrt(expected))
+        chosen = words.where((F.col("category") == category) & (F.col("marked") >= LEAST_DOCUMENTS) & (surplus > LEAST_SURPLUS))
+        telling |= dict.fromkeys(bytes(r.word) for r in chosen.orderBy(surplus.desc(), "word").limit(TELLING_WORDS).collect())
+    chain = Chain(list(telling))
 
     def described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2000):
             texts = utf8(batch.column(2))
-            sets = [word_set(t) for t in texts]
-            places = [np.flatnonzero(row).tolist() for row in chain.features(sets)]
-            narrow = [[bool(s & seed) for seed in seeds] for s in sets]
-            columns = [batch.column(0), batch.column(1), pa.array(places, pa.list_(pa.int32())), pa.array(narrow, pa.list_(pa.bool_()))]
-            yield pa.record_batch([*columns, pa.array([hash_of(t) for t in texts])], ["doc_id", "toxic", "places", "narrow", "text_hash"])
-
-    schema = "doc_id long, toxic int, places array<int>, narrow array<boolean>, text_hash long"
-    known = sorted(rows.mapInArrow(described, schema).collect(), key=lambda r: (r.text_hash, r.doc_id, r.toxic))
+            places = [np.flatnonzero(row).tolist() for row in chain.features(map(word_set, texts))]
+            columns = [batch.column(0), batch.column(1), pa.array(places, pa.list_(pa.int32())), pa.array([hash_of(t) for t in texts])]
+            yield pa.record_batch(columns, ["doc_id", "marks", "places", "text_hash"])
+
+    known = rows.mapInArrow(described, "doc_id long, marks array<int>, places array<int>, text_hash long").collect()
+    known.sort(key=lambda r: (r.text_hash, r.doc_id, [-1 if m is None else m for m in r.marks]))
     known = [r for r, before in zip(known, [None, *known]) if before is None or r.text_hash != before.text_hash]
-    y = np.array([[*(bool(r.toxic) and n for n in r.narrow), bool(r.toxic)] for r in known]).reshape(-1, len(CATEGORIES))
-    if len({bool(v) for v in y[:, -1]}) < 2:
+    y = np.array([r.marks for r in known], float).reshape(-1, len(CATEGORIES))
+    if len(set(y[:, -1])) < 2:
         return Chain()
     x = np.zeros((len(known), len(chain.words)))
     for row, r in zip(x, known):

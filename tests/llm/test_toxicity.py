@@ -28,8 +28,17 @@ def test_held_out_texts_are_told_apart(spark):
     scored = spark.createDataFrame(fresh, "doc_id long, text string, toxic int").select("toxic", toxicity("text", chain).alias("p")).collect()
     assert all((r.p.toxic >= 0.5) == bool(r.toxic) for r in scored)
     assert all(0 <= p <= 1 for r in scored for p in r.p)
-    insult = spark.createDataFrame([("you idiot",), ("how pathetic",)], "text string").select(toxicity("text", chain).alias("p")).collect()
-    assert insult[0].p.insult > insult[1].p.insult and insult[0].p.contempt < insult[1].p.contempt
+
+
+def test_later_model_uses_the_earlier_category(spark):
+    # made-up labels: what is poor is mostly toxic, and words tell only the former well
+    rows = [(i, f"{'junk' if i % 2 else 'fine'} word{i % 7} {i}", int(i % 2 == 0), int(i % 2 == 1 and i % 10 != 1)) for i in range(400)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, None if i % 3 == 0 else q, t) for i, _, q, t in rows], "doc_id long, quality int, toxic int")
+    chain = train(docs, labels)
+    assert len(chain.models[1]) == len(chain.models[0]) + 1 and chain.models[1][-2] > 0.1
+    texts = spark.createDataFrame([("junk",), ("fine",)], "text string").select(toxicity("text", chain).alias("p")).collect()
+    assert texts[0].p.poor > 0.9 > 0.1 > texts[1].p.poor and texts[0].p.toxic > 0.5 > texts[1].p.toxic
 
 
 def test_without_labels_nothing_is_toxic(spark):
