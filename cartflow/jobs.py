@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cartflow.plans import evaluation, experiments, forecasts, profile, quality, segments, training
+from cartflow.plans import evaluation, experiments, forecasts, monitoring, profile, quality, segments, training, tuning
 
 JOBS = {
     # data preparation and features
@@ -69,6 +69,7 @@ JOBS = {
     "logistic_experiment": experiments.logistic_experiment,
     "forest_experiment": experiments.forest_experiment,
     "boosted_experiment": experiments.boosted_experiment,
+    "boosted_tuning": tuning.boosted_tuning,
     "logistic_coefficients": experiments.logistic_coefficients,
     "feature_importances": experiments.feature_importances,
     "all_models_run": experiments.all_models_run,
@@ -81,4 +82,8 @@ JOBS = {
     "forecast_backtest": forecasts.forecast_backtest,
     "basket_affinities": segments.basket_affinities,
     "shopper_segments": segments.shopper_segments,
+    # monitoring
+    "feature_drift": monitoring.feature_drift,
+    "model_significance": monitoring.model_significance,
+    "product_replenishment": monitoring.product_replenishment,
 }

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from cartflow.plans import evaluation, profile, quality, segments, training
+from cartflow.plans import evaluation, monitoring, profile, quality, segments, training
 from conftest import assert_same_rows, data_dir, duck
 
-MODULES = [training, profile, evaluation, quality, segments]
+MODULES = [training, profile, evaluation, quality, segments, monitoring]
 JOBS = [
     (module, name.removesuffix("_SQL").lower())
     for module in MODULES
@@ -46,3 +46,9 @@ def test_quality_jobs_match_sql_on_dirty_tables(spark, name):
 def test_evaluation_jobs_match_sql_on_dirty_tables(spark, name):
     folder = data_dir("odd")
     assert_same_rows(getattr(evaluation, name)(spark, folder), duck(folder), getattr(evaluation, f"{name.upper()}_SQL"))
+
+
+@pytest.mark.parametrize("name", ["feature_drift", "model_significance", "product_replenishment"])
+def test_monitoring_jobs_match_sql_on_dirty_tables(spark, name):
+    folder = data_dir("odd")
+    assert_same_rows(getattr(monitoring, name)(spark, folder), duck(folder), getattr(monitoring, f"{name.upper()}_SQL"))
