@@ -38,7 +38,7 @@ NUMBERS = 1 << 48  # more than there are pieces of one length
 class WordTokenizer(WordEncoder):
     """Token ids by a tokenizer file."""
 
-    cache_words = 650_000
+    cache_words = 300_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer

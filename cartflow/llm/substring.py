@@ -28,11 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
-from cartflow.llm.common import slices, spare_name, utf8
+from cartflow.llm.common import by_bytes, slices, spare_name, utf8
 
 WINDOW_WORDS = 13
 EDGE_WORDS = 5
 BATCH_ROWS = 2500
+BATCH_BYTES = 12 << 20  # of text, so that long ones don't add up
 CHECK_BITS = 23
 LONGEST_RUN = 1 << 22  # windows in one row, fewer than fit into the check's bits
 RUN = 1 << CHECK_BITS
@@ -111,7 +112,7 @@ def shared_edges(docs: DataFrame) -> DataFrame:
     """(doc_id, places): the places of each document's edges that other documents have too."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, BATCH_ROWS):
+        for batch in by_bytes(slices(batches, BATCH_ROWS), "text", BATCH_BYTES):
             words = Words(utf8(batch.column(1)))
             at = words.chosen()
             doc, key = batch.column(0).to_numpy()[words.doc[at]], words.edges[at]
@@ -136,7 +137,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     doc_id, as runs of neighbours: the first one's place times RUN, plus their number."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, BATCH_ROWS):
+        for batch in by_bytes(slices(batches, BATCH_ROWS), "text", BATCH_BYTES):
             words = Words(utf8(batch.column(1)))
             places = batch.column(2)
             lengths = places.value_lengths().to_numpy(zero_copy_only=False)
