@@ -28,22 +28,26 @@ CREATIVE_COMMONS = (
     ("cc-by-nc", f"{BY} {NC}"),
     ("cc-by-nd", f"{BY} {ND}"),
     ("cc-by-sa", f"{BY} {SA}"),
-    ("cc-by", BY),
 )
+VERSION = "(?: ?v(?:ersion)?)? ?"
 STARTS = (("cc", "cc"), ("creative", "creative commons"), ("creativecommons", "creativecommons org licenses"))
 
 #: License label, keyword that every match contains, and pattern of a name over lower-case words.
 #: Where one name begins or ends like another, the more specific one stands first.
 NAMES = (
     *((label, keyword, f"{start} {terms}(?: \\d(?: \\d)?)?") for label, terms in CREATIVE_COMMONS for keyword, start in STARTS),
+    ("cc-by", "cc", f"cc {BY}(?: \\d \\d| licen[cs]e)"),
+    *(("cc-by", keyword, f"{start} {BY}(?: \\d(?: \\d)?)?") for keyword, start in STARTS[1:]),
     ("0bsd", "0bsd", "0bsd"),
     ("afl-3.0", "academic", "academic free license(?: v(?:ersion)?)?(?: 3(?: 0)?)?"),
     ("agpl-3.0", "affero", "(?:gnu )?affero general public license(?: v(?:ersion)? ?3(?: 0)?)?"),
+    ("agpl-3.0", "agpl", f"(?:gnu )?agpl(?:{VERSION}3(?: 0)?)?"),
     ("apache-1.1", "apache", "apache (?:software )?license(?: version)? 1 1"),
     ("apache-2.0", "apache", "apache (?:software )?license(?: version)? 2(?: 0)?"),
     ("artistic-2.0", "artistic", "artistic license(?: 2 0)?"),
     ("bsd-2-clause", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: license)?"),
     ("bsd-3-clause", "bsd", "(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)(?: license)?"),
+    ("bsd", "bsd", "bsd (?:style )?licen[cs]ed?"),
     ("bsl-1.0", "boost", "boost software license(?: version)?(?: 1 0)?"),
     ("busl-1.1", "business", "business source license(?: version)?(?: 1 1)?"),
     ("cc0-1.0", "cc0", "cc0(?: 1 0)?(?: universal)?"),
@@ -58,17 +62,25 @@ NAMES = (
     ("lgpl-3.0", "lesser", "(?:gnu )?lesser general public license v(?:ersion)? ?3"),
     ("gpl-2.0", "general", "(?:gnu )?general public license v(?:ersion)? ?2"),
     ("gpl-3.0", "general", "(?:gnu )?general public license v(?:ersion)? ?3"),
+    ("lgpl-2.0", "lgpl", f"(?:gnu )?lgpl{VERSION}2 0"),
+    ("lgpl-2.1", "lgpl", f"(?:gnu )?lgpl{VERSION}2(?: 1)?"),
+    ("lgpl-3.0", "lgpl", f"(?:gnu )?lgpl{VERSION}3(?: 0)?"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl"),
+    ("gpl-2.0", "gpl", f"(?:gnu )?gpl{VERSION}2(?: 0)?"),
+    ("gpl-3.0", "gpl", f"(?:gnu )?gpl{VERSION}3(?: 0)?"),
     ("isc", "isc", "isc license"),
     ("llama", "llama", "llama \\d (?:community )?license(?: agreement)?"),
     ("mit", "mit", "mit license"),
     ("mit", "expat", "expat license"),
     ("mpl-1.1", "mozilla", "mozilla public license(?: v(?:ersion)?)? ?1 1"),
     ("mpl-2.0", "mozilla", "mozilla public license(?: version| v)?(?: 2 0)?"),
+    ("mpl-1.1", "mpl", f"mpl{VERSION}1 1"),
+    ("mpl-2.0", "mpl", f"mpl{VERSION}2 0"),
     ("ms-pl", "microsoft", "microsoft public license"),
     ("ncsa", "illinois", "university of illinois ncsa open source license"),
     ("odbl-1.0", "database", "open (?:data commons open )?database license"),
     ("ofl-1.1", "font", "(?:sil )?open font license(?: version)?(?: 1 1)?"),
-    ("openrail", "rail", "(?:creativeml )?open ?rail(?: m)?(?: license)?"),
+    ("openrail", "rail", "(?:creativeml open ?rail(?: m)?|openrail(?: m)?|open rail(?: m)?(?= license))(?: license)?"),
     ("osl-3.0", "open", "open software license(?: v(?:ersion)?)?(?: 3 0)?"),
     ("postgresql", "postgresql", "postgresql license"),
     ("proprietary", "reserved", "all rights reserved"),
@@ -82,6 +94,20 @@ NAMES = (
     ("zlib", "zlib", "zlib license"),
 )
 
+#: The same for short names that also mean something else, so they count in a license wording only.
+SHORT_NAMES = (
+    ("apache-2.0", "apache", f"apache{VERSION}2(?: 0)?"),
+    ("apache", "apache", "apache"),
+    ("artistic-2.0", "artistic", "artistic 2 0"),
+    ("bsd", "bsd", "bsd"),
+    ("cc-by", "cc", f"cc {BY}"),
+    ("epl-2.0", "epl", f"epl{VERSION}2 0"),
+    ("gpl", "gpl", "(?:gnu )?gpl"),
+    ("isc", "isc", "isc"),
+    ("mit", "mit", "mit"),
+    ("zlib", "zlib", "zlib"),
+)
+
 GNU = "general public license as published by the free software foundation"
 GRANT = "permission is hereby granted free of charge to any person"
 BINARY = "redistribution and use in source and binary forms"
@@ -168,18 +194,34 @@ WORDINGS = (
     ("{name}", 0.6),
 )
 
+#: Wordings around a short name; in the third, the name follows a license already found.
+SHORT_WORDINGS = (*WORDINGS[:2], ("\\| (?:and|or) (?:the )?{name}", 0.8), ("{name} licen[cs]ed?", 0.6))
 
 #: Every text that a rule matches contains one of these.
-NAME_HINTS = ("licen", "spdx", "creative", "cc", "rights", "public", "bsd", "cecill", "rail")
+NAME_HINTS = ("licen", "spdx", "creative", "cc", "rights", "public", "bsd", "cecill", "rail", "gpl", "mpl")
 HINTS = (*NAME_HINTS, *sorted({keyword for _, keyword, sentence in SENTENCES if not any(h in sentence for h in NAME_HINTS)}))
 
 
+def identifiers() -> dict[str, str]:
+    """License label -> its SPDX identifier as lower-case words."""
+    return {label: label.translate(SPACES) for label in dict.fromkeys(n[0] for n in (*NAMES, *SENTENCES, *SHORT_NAMES))}
+
+
+def split_expressions(text: Column) -> Column:
+    """``text`` with each license of an SPDX expression, as in "MIT OR ISC", named by an identifier of its own."""
+    known = "|".join(sorted(identifiers().values(), key=len, reverse=True))
+    one = f"((?:{known})(?: only| or later)?(?: with (?:\\w+ ){{1,4}}exception(?: \\d \\d)?)?)"
+    pattern = f"(?:(?<= spdx license identifier)|(?!^)\\G) {one} (?:and|or)(?= )"
+    return F.when(F.contains(text, F.lit("spdx")), F.regexp_replace(text, pattern, " $1 spdx license identifier")).otherwise(text)
+
+
 def rules() -> list[tuple[str, str, str, float]]:
     """(keyword, pattern, label, score) of every rule, in the order in which they apply."""
-    identifiers = [("spdx", f"spdx license identifier {label.translate(SPACES)}", label, 1.0) for label in dict.fromkeys(n[0] for n in (*NAMES, *SENTENCES))]
-    names = [(keyword, wording.format(name=name), label, score) for (wording, score), (label, keyword, name) in product(WORDINGS, NAMES)]
+    by_length = sorted(identifiers().items(), key=lambda x: -len(x[1]))
+    spdx = [("spdx", f"spdx license identifier {words}", label, 1.0) for label, words in by_length]
+    names = [(keyword, wording.format(name=name), label, score) for (wording, score), (label, keyword, name) in (*product(WORDINGS, NAMES), *product(SHORT_WORDINGS, SHORT_NAMES))]
     texts = [(keyword, "(?:all rights reserved )?" + sentence.replace(" ...", f"[^|]{{0,{GAP}}}?"), label, 0.95) for label, keyword, sentence in SENTENCES]
-    return [(keyword, f" {pattern}(?= )", label, score) for keyword, pattern, label, score in identifiers + texts + names]
+    return [(keyword, f" {pattern}(?= )", label, score) for keyword, pattern, label, score in spdx + texts + names]
 
 
 def detected(text: Column) -> Column:
@@ -195,7 +237,7 @@ def detected(text: Column) -> Column:
         )
         return F.when(hit, taken).otherwise(state)
 
-    start = F.struct(text.alias("text"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
+    start = F.struct(split_expressions(text).alias("text"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
     return F.aggregate(table, start, apply)
 
 

@@ -50,6 +50,7 @@ NAMED = {
     "apache-1.1": "Apache Software License, Version 1.1",
     "apache-2.0": "Apache License 2.0",
     "artistic-2.0": "Artistic License 2.0",
+    "bsd": "BSD-style License",
     "bsd-2-clause": "BSD 2-Clause License",
     "bsd-3-clause": "3-Clause BSD License",
     "bsl-1.0": "Boost Software License 1.0",
@@ -71,6 +72,7 @@ NAMED = {
     "gpl-2.0": "GNU General Public License v2",
     "gpl-3.0": "GNU General Public License, version 3",
     "isc": "ISC License",
+    "lgpl": "GNU LGPL",
     "lgpl-2.1": "GNU Lesser General Public License v2.1",
     "lgpl-3.0": "GNU Lesser General Public License v3",
     "llama": "Llama 2 Community License Agreement",
@@ -103,7 +105,7 @@ def more_labels(spark, texts):
 
 
 def test_every_label_is_found_by_name_and_by_identifier(spark):
-    assert set(NAMED) | {label for label, _, _ in SENTENCES} == {label for _, _, label, _ in rules()}
+    assert set(NAMED) | {label for label, _, _ in SENTENCES} | {"apache", "gpl"} == {label for _, _, label, _ in rules()}
     for form in ("Data in {1}.", "It is available under a {1}.", "SPDX-License-Identifier: {0}"):
         found = more_labels(spark, [form.format(*pair) for pair in NAMED.items()])
         assert dict(zip(NAMED, found)) == {label: {label} for label in NAMED}
@@ -124,5 +126,29 @@ def test_license_texts_are_found_without_their_title(spark):
     assert more_labels(spark, [s.replace("...", "and so on") for _, _, s in SENTENCES]) == [{label} for label, _, _ in SENTENCES]
 
 
+def test_short_names_and_expressions(spark):
+    texts = {
+        "Released under the BSD License": "bsd",
+        "License: MIT": "mit",
+        "GPLv3 or later": "gpl-3.0",
+        "LGPL-2.1": "lgpl-2.1",
+        "Licensed under Apache 2.0": "apache-2.0",
+        "MPL 2.0": "mpl-2.0",
+        "dual licensed under MIT or Apache-2.0": "apache-2.0,mit",
+        "MIT licensed": "mit",
+        "Photo by Ann, CC-BY 4.0": "cc-by",
+        "License: CC-BY": "cc-by",
+        "Distributed under the GNU GPL.": "gpl",
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": "apache-2.0,mit",
+        "SPDX-License-Identifier: (MIT AND BSD-3-Clause) OR GPL-2.0-or-later WITH Classpath-exception-2.0 AND ISC\nint x;": "bsd-3-clause,gpl-2.0,isc,mit",
+        "mit or isc; SPDX-License-Identifier: Zlib": "zlib",
+        "please cc by email": "",
+        "the open rail crossing was closed": "",
+        "MIT and Apache helicopters; BSD runs; une voiture au GPL": "",
+    }
+    got = license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {t: r.labels for t, r in zip(texts, got)} == texts
+
+
 def test_no_documents(spark):
     assert license_scan(spark.createDataFrame([], "doc_id long, text string")).collect() == []
