@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+HEX = "[0-9a-fA-F]"
 #: What each kind of value looks like. Checks that a pattern can't make follow in pseudonym().
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -32,10 +33,13 @@ KINDS = {
     "short card": r"(?<![0-9A-Za-z])[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}(?![0-9A-Za-z])",
     "local phone": r"(?<![0-9A-Za-z+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z]|[.-][0-9])",
     "access key": r"(?<![0-9A-Za-z])(?:AKIA|ASIA)[0-9A-Z]{16}(?![0-9A-Za-z])",
+    # In groups, the last one holds a digit, so that capitals that follow aren't taken for one.
+    "bank account": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?(?<=[0-9][0-9A-Z]{0,3}))(?![0-9A-Za-z])",
+    "long address": rf"(?<![0-9A-Za-z:.])(?:[23]{HEX}{{3}}|[fF][c-fC-F]{HEX}{{2}})(?:(?::{HEX}{{1,4}}){{7}}|(?::{HEX}{{1,4}}){{0,5}}:(?::{HEX}{{1,4}}){{1,6}})(?![0-9A-Za-z:])",
 }
 ANY_KIND = "|".join(KINDS.values())
 #: Holds for every text with a value of some kind, and is quick to rule out.
-HINT = r"@|[0-9][0-9./() -]{5}|[0-9a-fA-F]{32}|A[KS]IA[0-9A-Z]{16}"
+HINT = r"@|[0-9][0-9./() -]{5}|[0-9a-fA-F]{32}|A[KS]IA[0-9A-Z]{16}|[A-Z]{2}[0-9]{2} ?[0-9A-Z]{4}|:[0-9a-fA-F]{0,4}:"
 
 CYCLE_DAYS = 146_097
 CYCLE_START = "1800-01-01"
@@ -73,23 +77,23 @@ def symbol(value: Column, size: Column | int) -> Column:
 def permuted_text(text: Column, key: str, hexadecimal: bool = False) -> Column:
     """``text`` with its digits and letters permuted within their kind.
 
-    A hexadecimal text is permuted as a number and keeps its letter case: where a digit becomes
+    A hexadecimal text is permuted as a number, colons aside, and keeps its letter case: where a digit becomes
     a letter, it is a capital if the text has capitals only.
     """
     code = F.ascii
-    capitals = F.regexp_like(text, F.lit("^[0-9]*[A-F][0-9A-F]*$"))
+    capitals = F.regexp_like(text, F.lit("^[0-9:]*[A-F][0-9A-F:]*$"))
     first = {10: ord("0"), 26: ord("a"), 27: ord("A")}
 
     def read(c: Column) -> Column:
         if hexadecimal:
-            return symbol(F.conv(c, 16, 10), 16)
+            return F.when(c == ":", symbol(F.lit(0), 1)).otherwise(symbol(F.conv(c, 16, 10), 16))
         kind = F.when(c.between("0", "9"), symbol(code(c) - first[10], 10)).when(c.between("a", "z"), symbol(code(c) - first[26], 26))
         return kind.when(c.between("A", "Z"), symbol(code(c) - first[27], 26)).otherwise(symbol(F.lit(0), 1))
 
     def write(c: Column, s: Column) -> Column:
         if hexadecimal:
             digit = F.conv(s.value.cast("string"), 10, 16)
-            return F.when(capitals | c.between("A", "F"), digit).otherwise(F.lower(digit))
+            return F.when(c == ":", c).when(capitals | c.between("A", "F"), digit).otherwise(F.lower(digit))
         start = F.when(c.between("0", "9"), first[10]).when(c.between("a", "z"), first[26]).otherwise(first[27])
         return F.when(s.range > 1, F.char(s.value + start)).otherwise(c)
 
@@ -146,10 +150,28 @@ def address(text: Column, key: str) -> Column:
     return F.array_join(F.transform(permuted(octets, key), lambda s: s.value.cast("string")), ".")
 
 
-def kept_start(text: Column, pattern: str, key: str) -> Column:
+def remainder(text: Column) -> Column:
+    """An account number's remainder by 97, its letters read as 10 to 35; spaces don't count."""
+
+    def add(total: Column, c: Column) -> Column:
+        number = F.when(c <= "9", F.ascii(c) - ord("0")).otherwise(F.ascii(c) - ord("A") + 10)
+        return (total * F.when(c <= "9", 10).otherwise(100) + number) % 97
+
+    return F.aggregate(F.split(F.replace(text, F.lit(" "), F.lit("")), ""), F.lit(0), add)
+
+
+def bank_account(text: Column, key: str) -> Column:
+    """The country stays and the check digits fit the new number."""
+    country, body = F.left(text, F.lit(2)), F.substring(text, F.lit(5), F.length(text))
+    checked = lambda b: F.concat(country, F.lpad((98 - remainder(F.concat(b, country, F.lit("00")))).cast("string"), 2, "0"), b)
+    valid = remainder(F.concat(body, F.left(text, F.lit(4)))) == 1
+    return F.when(valid, let(permuted_text(body, key), checked)).otherwise(text)
+
+
+def kept_start(text: Column, pattern: str, key: str, hexadecimal: bool = False) -> Column:
     """``text`` permuted but for the start that ``pattern`` matches."""
     start = F.regexp_extract(text, pattern, 0)
-    return let(start, lambda s: F.concat(s, permuted_text(F.substring(text, F.length(s) + 1, F.length(text)), key)))
+    return let(start, lambda s: F.concat(s, permuted_text(F.substring(text, F.length(s) + 1, F.length(text)), key, hexadecimal)))
 
 
 def email(text: Column, key: str) -> Column:
@@ -173,6 +195,8 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(is_kind("date"), date(value, key))
         .when(is_kind("card") | is_kind("short card"), card(value, key))
         .when(is_kind("access key"), kept_start(value, "^A[KS]IA", key))
+        .when(is_kind("bank account"), bank_account(value, key))
+        .when(is_kind("long address"), kept_start(value, "^[^:]+", key, hexadecimal=True))
         .otherwise(permuted_text(value, key))
     )
 
