@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cartflow.plans import evaluation, experiments, forecasts, monitoring, profile, quality, segments, training, tuning
+from cartflow.plans import baskets, evaluation, experiments, forecasts, monitoring, profile, quality, segments, training, tuning
 
 JOBS = {
     # data preparation and features
@@ -80,6 +80,9 @@ JOBS = {
     # forecasts and segments
     "return_forecast": forecasts.return_forecast,
     "forecast_backtest": forecasts.forecast_backtest,
+    "return_day_forecast": forecasts.return_day_forecast,
+    "calibrated_forest": forecasts.calibrated_forest,
+    "next_basket_forecast": baskets.next_basket_forecast,
     "basket_affinities": segments.basket_affinities,
     "shopper_segments": segments.shopper_segments,
     # monitoring

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +48,39 @@ def test_backtest_holds_out_the_last_known_order(spark):
     assert found.y_prob.between(0, 1).all()
 
 
+def test_return_days_minimise_the_penalised_loss(spark):
+    rng = np.random.default_rng(2)
+    x = np.c_[rng.integers(0, 31, 200), rng.integers(1, 40, 200), rng.random(200) * 30, rng.integers(1, 30, 200), rng.integers(1, 9, 200)].astype(float)
+    gaps = rng.choice([0.0, 3.0, 7.0, 7.5, 29.0, 30.0], 200)
+    rows = [(*map(float, v), float(g)) for v, g in zip(x, gaps)]
+    schema = ", ".join(f"{c} double" for c in [*forecasts.DAY_FEATURES, "days_until_next_order"])
+    df = spark.createDataFrame([*rows, (None, 1.0, 1.0, 1.0, 1.0, 2.0), (1.0, 1.0, 1.0, 1.0, 1.0, None)], schema)
+    weights, levels = forecasts.fit_return_days(df)
+    risk = 1 / (1 + np.exp(-(x @ weights)[:, None] - np.array(levels)))
+    day = np.arange(forecasts.DAYS)
+    off = np.where(day <= gaps[:, None], risk - (day == np.floor(gaps)[:, None]), 0)
+    assert np.abs(np.array(levels) + off.sum(0)).max() < 1e-2
+    assert np.abs(np.array(weights) + x.T @ off.sum(1)).max() < 1e-2
+    chances = df.select(forecasts.returned_by_day(weights, levels).alias("p")).collect()
+    assert np.allclose([r.p for r in chances[:200]], 1 - np.cumprod(1 - risk, axis=1))
+    assert chances[200].p == [None] * forecasts.DAYS
+    assert forecasts.fit_return_days(df.limit(0)) == ([0.0] * 5, [0.0] * forecasts.DAYS)
+
+
+def test_chance_of_a_return_never_falls(spark):
+    folder = data_dir("odd")
+    found = forecasts.return_day_forecast(spark, folder).toPandas().sort_values(["user_id", "day"])
+    assert len(found) == forecasts.DAYS * OrderData(spark, folder).user_stats.count()
+    assert not (found.groupby("user_id").y_prob.diff() < 0).any() and found.y_prob.dropna().between(0, 1).all()
+
+
+def test_calibrated_scores_keep_their_order_and_match_the_share(spark):
+    found = forecasts.calibrated_forest(spark, data_dir("sf0.001"), numTrees=20, maxDepth=5).toPandas().sort_values("y_forest")
+    assert found.y_prob.is_monotonic_increasing and found.y_prob.between(0, 1).all()
+    assert found.groupby("y_forest").y_prob.nunique().max() == 1
+    assert abs(found.y_prob.mean() - found.y_true.mean()) < 0.1
+
+
 def test_segments_are_nearest_means(spark):
     rows = [(i, 5.0 + 10 * (i % 4), 4 + i % 4, 3.0, 2) for i in range(40)] + [(99, None, 1, 1.0, 1)]
     df = spark.createDataFrame(rows, f"user_id long, {segments.HABITS[0]} double, total_orders int, avg_basket_size double, unique_departments long")
