@@ -8,12 +8,12 @@ check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.config import HORIZON_DAYS, NEXT_GAP
 from cartflow.operators.features import drop_last_orders as _drop_last
-from cartflow.operators.sequence import global_positions
+from cartflow.operators.sequence import global_positions, next_in_group
 from cartflow.plans.data import OrderData
 
 # ---------------------------------------------------------------------------------------
@@ -204,8 +204,10 @@ def shopper_basket_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shopper, whether baskets grow: the slope of basket size over order numbers, and the
     mean change of baskets that come before a long and before a short gap."""
     orders = OrderData(spark, data_dir).labeled.where("user_id is not null and basket_size is not null")
-    before = F.lag("basket_size").over(Window.partitionBy("user_id").orderBy("order_number", "order_id"))
-    changes = orders.withColumn("change", F.col("basket_size") - before)
+    # Counted backwards, the order before is the next one.
+    backwards = orders.withColumn("back", -F.col("order_number")).withColumn("back_id", -F.col("order_id"))
+    changes = next_in_group(backwards, "user_id", ["back", "back_id"], "basket_size", "before")
+    changes = changes.withColumn("change", F.col("basket_size") - F.col("before"))
     settled = lambda value: F.when(F.abs(value) < 1e-9, 0.0).otherwise(value)
     slope = F.when(F.min("order_number") < F.max("order_number"), F.regr_slope("basket_size", "order_number"))
     mean = lambda rows: F.avg(F.when(rows, F.col("change")))
