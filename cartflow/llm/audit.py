@@ -28,7 +28,7 @@ LEAST_WORDS = 200
 LEAST_DISTINCT_PERCENT = 50
 MOST_CAPITALS_PERCENT = 3
 SYMBOLS = "[#$%&*|]"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+CAPITALS = "[A-Z]"
 
 
 def failed_filters(docs: DataFrame, part: str = "lang") -> DataFrame:
@@ -38,7 +38,7 @@ def failed_filters(docs: DataFrame, part: str = "lang") -> DataFrame:
     rows with the same doc_id aren't copies of each other, and a row without one fails E never.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    capitals = F.length(text) - F.length(F.translate(text, CAPITALS, ""))
+    capitals = F.regexp_count(text, F.lit(CAPITALS))
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"),

@@ -26,6 +26,7 @@ from cartflow.llm.common import by_bytes
 from cartflow.session import new_work_dir
 
 SHARD_BYTES = 8 << 20
+SHARDS_PER_FILE = 1  # Spark reads the nested rows of a file into memory together, up to thousands
 NUMBERED_AT_ONCE = 1 << 20
 
 
@@ -119,7 +120,7 @@ def term_matrix(docs: DataFrame, text: str = "text") -> TermMatrix:
 
     fields = [("rows", row_type), ("sizes", T.IntegerType()), ("terms", T.IntegerType()), ("counts", T.IntegerType()), ("words", T.StringType())]
     schema = T.StructType([T.StructField("shard", T.LongType()), *(T.StructField(n, T.ArrayType(t)) for n, t in fields)])
-    docs.select(*others, F.col(text).cast("string").alias(text)).mapInArrow(count, schema).write.option("compression", "zstd").parquet(f"{folder}/counted")
+    docs.select(*others, F.col(text).cast("string").alias(text)).mapInArrow(count, schema).write.option("compression", "zstd").option("maxRecordsPerFile", SHARDS_PER_FILE).parquet(f"{folder}/counted")
     counted = spark.read.parquet(f"{folder}/counted")
 
     number_words(counted).write.option("compression", "zstd").parquet(f"{folder}/numbers")

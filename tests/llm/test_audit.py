@@ -86,6 +86,13 @@ def test_matrix_holds_every_word_count(spark, monkeypatch):
     assert sorted(got, key=lambda r: r[0]) == sorted(((d, s, dict(Counter(WORDS.findall(t or "")))) for d, t, _, s in DOCS), key=lambda r: r[0])
 
 
+def test_stored_shards_are_read_one_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(matrix, "SHARD_BYTES", 500)
+    found = matrix.term_matrix(spark.createDataFrame(DOCS, SCHEMA).coalesce(1))
+    sizes = [spark.read.parquet(f).count() for f in found.shards.inputFiles() if "/counted/" in f]
+    assert len(sizes) > 3 and max(sizes) == 1
+
+
 def test_no_documents_give_no_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert audit.audit(empty, spark.createDataFrame([], "doc_id long, quality int, toxic int")).count() == 0
