@@ -158,10 +158,15 @@ def user_reorder_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_department_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct departments per shopper from a HyperLogLog++ sketch per shopper."""
+    """Distinct departments per shopper from a HyperLogLog++ sketch per shopper.
+
+    Orders meet by shopper first, so a task holds the sketches of its own shoppers only.
+    """
     enriched = OrderData(spark, data_dir).enriched_orders
     return (
         enriched.where(F.col("user_id").isNotNull() & F.col("departments").isNotNull())
+        .select("user_id", "departments")
+        .repartition("user_id")
         .select("user_id", F.explode_outer("departments").alias("department"))
         .groupBy("user_id")
         .agg(F.approx_count_distinct("department", 0.03).alias("unique_departments_approx"))

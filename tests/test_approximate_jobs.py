@@ -35,6 +35,12 @@ def test_approx_department_diversity_error(spark, folder):
         assert abs(approx[u] - e) <= max(1, 0.2 * e) and (approx[u] == 0) == (e == 0)
 
 
+def test_sketches_stay_with_their_shopper(spark):
+    plan = profile.approx_department_diversity(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    # one exchange, of orders; none carries sketches
+    assert plan.count("Exchange hashpartitioning(user_id") == 1 and "REPARTITION_BY_COL" in plan
+
+
 def test_approx_top_products_bounds(spark, folder):
     items = training.order_items(spark, folder).where(F.col("product_id").isNotNull())
     exact = {r.product_id: r["count"] for r in items.groupBy("product_id").count().collect()}
