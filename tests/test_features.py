@@ -150,3 +150,9 @@ def test_lines_join_small_lookups_without_a_shuffle_by_product(spark):
     named = OrderData(spark, data_dir("sf0.01")).named_lines
     plan = named._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning(product_id" not in plan
+
+
+def test_names_join_lines_after_their_shopper(spark):
+    plan = OrderData(spark, data_dir("sf0.01")).items_with_category._jdf.queryExecution().executedPlan().toString()
+    # the joins nearest the output come first
+    assert plan.index("Join [department_id") < plan.index("Join [order_id")
