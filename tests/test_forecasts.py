@@ -67,6 +67,21 @@ def test_return_days_minimise_the_penalised_loss(spark):
     assert forecasts.fit_return_days(df.limit(0)) == ([0.0] * 5, [0.0] * forecasts.DAYS)
 
 
+def test_return_days_are_dealt_out_by_the_rows_they_become(spark, monkeypatch):
+    monkeypatch.setattr(forecasts, "ROWS_PER_TASK", 1000)
+    most, fit = [], forecasts.LogisticRegression.fit
+
+    def watched(self, days):
+        most.append(days.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return fit(self, days)
+
+    monkeypatch.setattr(forecasts.LogisticRegression, "fit", watched)
+    values = ", ".join(f"cast(id % 7 as double) as {c}" for c in forecasts.DAY_FEATURES)
+    orders = spark.range(0, 300, 1, 1).selectExpr(*values.split(", "), "30.0D as days_until_next_order")
+    forecasts.fit_return_days(orders)  # 300 orders are 9000 rows
+    assert most[0] <= 1100
+
+
 def test_chance_of_a_return_never_falls(spark):
     folder = data_dir("odd")
     found = forecasts.return_day_forecast(spark, folder).toPandas().sort_values(["user_id", "day"])
